@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -24,6 +23,10 @@ JALALI_CYCLE_YEARS = 33
 JALALI_FIRST_HALF_DAYS = 186  # six 31-day months, followed by 30-day months
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,12 +46,12 @@ def to_datetime(value) -> _dt.datetime:
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
 
 
 def from_epoch_micros(micros) -> Column:
     """Inverse of :func:`epoch_micros`, giving ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", _col(micros), EPOCH)
+    return F.timestamp_add("MICROSECOND", _col(micros), _epoch())
 
 
 def to_instant(ts) -> Column:
