@@ -41,7 +41,7 @@ def _token_regex(x: Column) -> Column:
     return (
         F.when(x == "%", F.lit(".*"))
         .when(x == "_", F.lit("."))
-        .when((n > 2) & (F.substring(x, 1, 2) == "[^"), F.concat(F.lit("[^"), _escape_class(F.substring(x, 3, n - 3)), F.lit("]")))
+        .when((n > 3) & (F.substring(x, 1, 2) == "[^"), F.concat(F.lit("[^"), _escape_class(F.substring(x, 3, n - 3)), F.lit("]")))
         .when(n > 2, F.concat(F.lit("["), _escape_class(F.substring(x, 2, n - 2)), F.lit("]")))
         .when(x.rlike("^[0-9A-Za-z]$"), x)
         .when(x.rlike("^[\\x00-\\x7F]$"), F.concat(F.lit("\\"), x))
@@ -85,8 +85,8 @@ def _index_keys(patterns: DataFrame) -> DataFrame:
         F.array_join(F.transform(tokens, lambda x: F.when(_is_literal(x), x).otherwise(F.lit(_SEP))), ""),
         _SEP,
     )
-    longest = F.element_at(
-        F.array_sort(F.filter(runs, lambda r: r != ""), lambda a, b: F.length(b) - F.length(a)), 1
+    longest = F.try_element_at(
+        F.array_sort(F.filter(runs, lambda r: r != ""), lambda a, b: F.length(b) - F.length(a)), F.lit(1)
     )
     return patterns.select(
         "client_pattern",
@@ -115,7 +115,7 @@ def client_pattern_pairs(patterns: DataFrame, clients: DataFrame) -> DataFrame:
         "pattern_regex",
         F.explode(
             F.when(F.col("open_end"), F.sequence(F.least(F.col("min_len"), F.lit(_LENGTH_CAP)), F.lit(_LENGTH_CAP))).otherwise(
-                F.array(F.col("min_len"))
+                F.array(F.least(F.col("min_len"), F.lit(_LENGTH_CAP)))
             )
         ).alias("len_key"),
     )

@@ -64,7 +64,7 @@ _CTE = {
       regexp_extract_all(upper(client_pattern), '(?s)\[\^[^\]]+\]|\[[^\]]+\]|.', 0),
       lambda x: CASE WHEN x = '%' THEN '.*'
                 WHEN x = '_' THEN '.'
-                WHEN length(x) > 2 AND substr(x, 1, 2) = '[^'
+                WHEN length(x) > 3 AND substr(x, 1, 2) = '[^'
                   THEN '[^' || regexp_replace(substr(x, 3, length(x) - 3), '([\\\[\]^])', '\\\1', 'g') || ']'
                 WHEN length(x) > 2
                   THEN '[' || regexp_replace(substr(x, 2, length(x) - 2), '([\\\[\]^])', '\\\1', 'g') || ']'
@@ -393,7 +393,7 @@ ALLOW_LIST_ISSUES_SQL = (
 rx AS (SELECT r.*, upper(r.login) AS ul, '(?s)^' || array_to_string(list_transform(
       regexp_extract_all(upper(client_pattern), '(?s)\[\^[^\]]+\]|\[[^\]]+\]|.', 0),
       lambda x: CASE WHEN x = '%' THEN '.*' WHEN x = '_' THEN '.'
-                WHEN length(x) > 2 AND substr(x, 1, 2) = '[^'
+                WHEN length(x) > 3 AND substr(x, 1, 2) = '[^'
                   THEN '[^' || regexp_replace(substr(x, 3, length(x) - 3), '([\\\[\]^])', '\\\1', 'g') || ']'
                 WHEN length(x) > 2 THEN '[' || regexp_replace(substr(x, 2, length(x) - 2), '([\\\[\]^])', '\\\1', 'g') || ']'
                 WHEN regexp_full_match(x, '[0-9A-Za-z]') THEN x WHEN ascii(x) < 128 THEN '\' || x ELSE x END), '') || '$' AS re
