@@ -97,6 +97,15 @@ def normalize_logins(parsed: DataFrame) -> DataFrame:
     )
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per audit record among rows derived from a record's time and message.
+
+    Copies of a record agree in those, so a hash distinct over the (narrow) derived
+    rows is enough; unlike a keyed de-duplication it needs no sort.
+    """
+    return rows.distinct()
+
+
 def login_rows(events: DataFrame) -> DataFrame:
     """Successful-login filter, parser and normalisation, in that order."""
     return normalize_logins(parse_audit_messages(successful_logins(events)))

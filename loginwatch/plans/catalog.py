@@ -42,7 +42,7 @@ def _t(spark: SparkSession, base: str) -> FleetTables:
 
 def normalized_logins(t: FleetTables) -> DataFrame:
     """Normalised successful logins of the whole period, each record once."""
-    return events.login_rows(t.audit_events())
+    return events.collapse_copies(events.login_rows(t.audit_scan()))
 
 
 def excluded_removed(t: FleetTables) -> DataFrame:
@@ -61,6 +61,16 @@ def window_kept(t: FleetTables, as_of=REPORT_AS_OF, minutes: int = REPORT_MINUTE
     return detection.window_kept_logins(t, as_of, minutes)
 
 
+def first_arrivals(t: FleetTables) -> DataFrame:
+    """Each audit record's logging time and first delivery, as a hash aggregation on the
+    record key (the wide message column is never shuffled)."""
+    return (
+        t.audit_scan()
+        .groupBy(*RECORD_KEY, "time_created")
+        .agg(F.min("ingested_at").alias("ingested_at"))
+    )
+
+
 def report_presence(t: FleetTables, as_of=REPORT_AS_OF) -> DataFrame:
     return presence.close_open_shift(presence.daily_presence(presence.punch_time(t.attendance())), as_of)
 
@@ -114,15 +124,16 @@ def ingest_audit_events(spark, base):
 
 
 def within_lookback(spark, base):
-    return events.within_lookback(_t(spark, base).audit_events(), REPORT_AS_OF, REPORT_MINUTES)
+    start, end = events.lookback_bounds(REPORT_AS_OF, REPORT_MINUTES)
+    return _t(spark, base).audit_scan(time_from=start, time_to=end).dropDuplicates(RECORD_KEY)
 
 
 def successful_logins(spark, base):
-    return events.successful_logins(_t(spark, base).audit_events())
+    return events.successful_logins(_t(spark, base).audit_scan()).dropDuplicates(RECORD_KEY)
 
 
 def parse_audit_messages(spark, base):
-    return events.parse_audit_messages(events.successful_logins(_t(spark, base).audit_events()))
+    return events.collapse_copies(events.parse_audit_messages(events.successful_logins(_t(spark, base).audit_scan())))
 
 
 def normalize_logins(spark, base):
@@ -140,7 +151,7 @@ def drop_non_admins(spark, base):
 
 def quarantine_unparsed_audit_events(spark, base):
     t = _t(spark, base)
-    rows = events.unparsed_audit_messages(events.successful_logins(t.audit_events()))
+    rows = events.unparsed_audit_messages(events.successful_logins(t.audit_scan())).dropDuplicates(RECORD_KEY)
     folder = new_work_dir(spark, "quarantine")
     rows.write.mode("overwrite").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -151,7 +162,7 @@ def duplicate_audit_events(spark, base):
 
 
 def late_audit_events(spark, base):
-    return reports.late_audit_events(_t(spark, base).audit_events())
+    return reports.late_audit_events(first_arrivals(_t(spark, base)))
 
 
 def active_instances(spark, base):
@@ -405,7 +416,7 @@ def stream_dropped_late_logins(spark, base):
 
     t = _t(spark, base)
     kept = whole_period_kept(t)
-    arrival = t.audit_events().select(*RECORD_KEY, "ingested_at")
+    arrival = first_arrivals(t).select(*RECORD_KEY, "ingested_at")
     return dropped_late_logins(kept.join(arrival, RECORD_KEY))
 
 

@@ -24,7 +24,6 @@ from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans.tables import FleetTables
 from loginwatch.sources import sinks
-from loginwatch.sources.readers import RECORD_KEY
 
 REPLAY_LENGTH = 5
 REPLAY_SLIDE = 4
@@ -38,13 +37,15 @@ def kept_logins(logins: DataFrame, excluded: DataFrame, non_admins: DataFrame) -
 def fleet_kept_logins(t: FleetTables, time_from=None, time_to=None) -> DataFrame:
     """Kept logins of the whole fleet, each audit record once.
 
-    Copies are collapsed last, on narrow parsed rows of possible admins only, which is
-    equivalent because copies of a record are equal in every column.
+    Copies are collapsed last, on the narrow parsed rows of possible admins only. The
+    parsed columns come from a record's time and message, which its copies share, so a
+    hash ``distinct`` (partially aggregated map-side) leaves one row per record without
+    sorting the raw audit rows.
     """
     scan = t.audit_scan(time_from=time_from, time_to=time_to)
     logins = events.login_rows(scan)
     non_admins = identity.non_admin_logins(t.principals(), t.group_members())
-    return kept_logins(logins, t.excluded_logins(), non_admins).dropDuplicates(RECORD_KEY)
+    return events.collapse_copies(kept_logins(logins, t.excluded_logins(), non_admins))
 
 
 def window_kept_logins(t: FleetTables, as_of, minutes: int) -> DataFrame:

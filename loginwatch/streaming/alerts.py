@@ -10,7 +10,7 @@ by Spark. Closed windows then get the batch job's allow-list and presence checks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
@@ -91,8 +91,6 @@ def dropped_late_logins(arrived: DataFrame, delay_minutes: int = 1, length: int
     minute = F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingested_at")) / MICROS_PER_MINUTE)
     with_minute = arrived.withColumn("arrival_minute", minute)
     per_minute = with_minute.groupBy("arrival_minute").agg(F.max("login_time").alias("max_login"))
-    from pyspark.sql import Window
-
     running = per_minute.withColumn(
         "seen_before",
         F.max("max_login").over(Window.orderBy("arrival_minute").rowsBetween(Window.unboundedPreceding, -1)),

@@ -51,7 +51,7 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 def store_kept_batch(batch: DataFrame, batch_id: int, store_path: str, arrivals_path: str) -> None:
     """Merges one micro-batch of kept logins into the store and the arrivals feed."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(RECORD_KEY).withColumn("login_date", F.to_date("login_time"))
+    rows = events.collapse_copies(batch).withColumn("login_date", F.to_date("login_time"))
     rows = cut_lineage(rows.select(*ARRIVALS.fieldNames()))
     touched = rows.select("login_date").distinct()
     stored = read_table_or_empty(spark, store_path, STORED_KEPT).join(touched, "login_date", "left_semi")

@@ -50,7 +50,7 @@ def brute_match(pattern: str, value: str) -> bool:
         c = value[vi]
         if t == "_":
             ok = True
-        elif len(t) > 2 and t.startswith("[^"):
+        elif len(t) > 3 and t.startswith("[^"):
             ok = not class_set(t[2:-1])(c)
         elif len(t) > 2:
             ok = class_set(t[1:-1])(c)
