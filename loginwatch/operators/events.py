@@ -16,9 +16,12 @@ from loginwatch.functions.calendar import ntz, to_datetime, truncate_to_second
 LOGIN_WIDTH = 128
 NAME_WIDTH = 256
 
-# Wildcard form of a successful login that carries the three needed keys in order.
-# LIKE syntax: '%' is any text (line breaks included) and '\_' a literal underscore.
-SUCCESSFUL_LOGIN_LIKE = "%action\\_id:LGIS%server\\_principal\\_name:%server\\_instance\\_name:%host\\_name:%"
+# A successful login that carries the three needed keys in this order, anywhere in the
+# text and ignoring case: the wildcard pattern
+#   *action_id:LGIS*server_principal_name:*server_instance_name:*host_name:*
+# as a search. Lazy gaps find each key's first occurrence in one pass, with no
+# lower-cased copy of the message (the keys are ASCII, so ASCII case folding suffices).
+SUCCESSFUL_LOGIN_REGEX = "(?is)action_id:LGIS.*?server_principal_name:.*?server_instance_name:.*?host_name:"
 
 # Keys are matched at a line start and ignoring case; each value runs to the line feed
 # and must be non-empty. Group 1 is the first login line followed by an instance line
@@ -27,6 +30,12 @@ SUCCESSFUL_LOGIN_LIKE = "%action\\_id:LGIS%server\\_principal\\_name:%server\\_i
 LOGIN_MESSAGE_REGEX = (
     "(?is)\\nserver_principal_name:([^\\n]+).*\\nserver_instance_name:([^\\n]+).*\\nhost_name:([^\\n]+)"
 )
+# The same match anchored over the whole message, so that one replacement pass turns a
+# parsable message into "login\ninstance\nclient". Values never hold a line feed, so the
+# split is exact; the lazy prefix picks the same (leftmost) login line as a search.
+_WHOLE_MESSAGE_REGEX = (
+    "(?is)\\A.*?\\nserver_principal_name:([^\\n]+).*\\nserver_instance_name:([^\\n]+).*\\nhost_name:([^\\n]+).*\\z"
+)
 
 
 def lookback_bounds(as_of, minutes: int) -> tuple[_dt.datetime, _dt.datetime]:
@@ -50,16 +59,7 @@ def within_lookback(events: DataFrame, as_of, minutes: int = 5, column: str = "t
 
 def successful_logins(events: DataFrame) -> DataFrame:
     """Records whose message shows a successful login followed by the three needed keys."""
-    return events.where(F.col("message").ilike(SUCCESSFUL_LOGIN_LIKE))
-
-
-def _extract(group: int) -> Column:
-    return F.regexp_extract(F.col("message"), LOGIN_MESSAGE_REGEX, group)
-
-
-def with_parsed_message(events: DataFrame) -> DataFrame:
-    """Adds ``login``, ``instance`` and ``client``; all three are empty when no match."""
-    return events.withColumns({"login": _extract(1), "instance": _extract(2), "client": _extract(3)})
+    return events.where(F.col("message").rlike(SUCCESSFUL_LOGIN_REGEX))
 
 
 def parse_audit_messages(events: DataFrame) -> DataFrame:
@@ -69,11 +69,19 @@ def parse_audit_messages(events: DataFrame) -> DataFrame:
     ``server_instance_name`` line and then a ``host_name`` line, each with a non-empty
     value; records that do not parse (for instance an empty host name) are dropped.
     A value keeps a trailing carriage return from CRLF text, and its case and spaces.
-    Every captured group is non-empty on a match, so an empty login means no match.
+
+    One search decides which records parse; one replacement pass over each of those
+    turns the message into its three values, split on the line feed no value holds.
     """
-    parsed = with_parsed_message(events)
-    return parsed.where(F.col("login") != "").select(
-        "record_id", "machine_name", "log_name", "time_created", "login", "instance", "client"
+    parts = F.split(F.regexp_replace(F.col("message"), _WHOLE_MESSAGE_REGEX, "$1\n$2\n$3"), "\n", 3)
+    return events.where(F.col("message").rlike(LOGIN_MESSAGE_REGEX)).select(
+        "record_id",
+        "machine_name",
+        "log_name",
+        "time_created",
+        parts[0].alias("login"),
+        parts[1].alias("instance"),
+        parts[2].alias("client"),
     )
 
 

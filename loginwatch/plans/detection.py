@@ -23,6 +23,7 @@ from loginwatch.functions.calendar import jalali_date_py, time_of_day
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans.tables import FleetTables
+from loginwatch.session import cut_lineage
 from loginwatch.sources import sinks
 
 REPLAY_LENGTH = 5
@@ -140,9 +141,11 @@ def attach_visible_presence(summaries: DataFrame, allow_list: DataFrame, attenda
     made by its end, so presence is aggregated per run from the visible raw punches
     rather than from the finished attendance table. The aggregation runs on distinct
     (person, run, date span) keys and is joined back, so repeated allow-list matches
-    stay repeated.
+    stay repeated. The matched summaries feed both sides of that join, so they are
+    materialised once (they are aggregated, hence small) instead of recomputing the
+    whole chain from the audit scan for each side.
     """
-    matched = presence.with_login_clock(detect.match_allow_list(summaries, allow_list))
+    matched = cut_lineage(presence.with_login_clock(detect.match_allow_list(summaries, allow_list)))
     span_keys = ["personnel_id", "window_end", "start_jalali", "finish_jalali"]
     keys = matched.where(F.col("personnel_id").isNotNull()).select(*span_keys).distinct().alias("k")
     punches = presence.punch_time(attendance).alias("p")

@@ -51,3 +51,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores.
+
+    An export written as one large file with one row group is read by one task, and
+    every per-row step fused after the scan (the message parsing) would run on one core.
+    Such a scan is repartitioned round-robin over all cores and materialised in the
+    shared checkpoint folder: with a plain repartition, Catalyst would push the parsing
+    filters below it, back into the single scan task. A scan of a large table is
+    already split into many more tasks than cores, and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return cut_lineage(df.repartition(cores))
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from loginwatch import schemas
 from loginwatch.functions.calendar import ntz
+from loginwatch.session import spread_thin_scan
 
 AUDIT_EVENT_CODE = 33205
 AUDIT_LOG = "Application"
@@ -52,7 +53,7 @@ def audit_record_filter(log_name: str = AUDIT_LOG, event_code: int = AUDIT_EVENT
     return cond & prov
 
 
-def scan_audit_events(
+def filtered_audit_scan(
     spark: SparkSession,
     path: str,
     time_from=None,
@@ -62,10 +63,9 @@ def scan_audit_events(
     providers=None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Audit records of the login audit, copies not yet collapsed.
+    """The audit scan with record and time filters, all pushed into the file scan.
 
-    ``time_from`` (inclusive) and ``time_to`` (exclusive) bound ``time_created`` and are
-    pushed into the scan.
+    ``time_from`` (inclusive) and ``time_to`` (exclusive) bound ``time_created``.
     """
     df = read_table(spark, path, schemas.AUDIT_EVENTS, fmt).where(audit_record_filter(log_name, event_code, providers))
     if time_from is not None:
@@ -75,6 +75,15 @@ def scan_audit_events(
     return df
 
 
+def scan_audit_events(spark: SparkSession, path: str, **kwargs) -> DataFrame:
+    """Audit records of the login audit, copies not yet collapsed.
+
+    Takes the arguments of :func:`filtered_audit_scan`; a scan too thin to use every
+    core is spread first.
+    """
+    return spread_thin_scan(filtered_audit_scan(spark, path, **kwargs))
+
+
 def read_audit_events(spark: SparkSession, path: str, **kwargs) -> DataFrame:
     """Audit records, each record once.
 

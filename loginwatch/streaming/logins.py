@@ -1,8 +1,9 @@
 """Kept logins as a Structured Streaming job that survives restarts.
 
-New audit files are parsed and filtered with the same stateless operators as the batch
-job (the service-account and non-admin anti-joins are stream-static joins). Each
-micro-batch then goes through ``foreachBatch``:
+New audit files are read as a stream with the record filters pushed into the scan. Each
+micro-batch then goes through ``foreachBatch``, where it is a plain DataFrame: a thin
+batch is spread over all cores, parsed and filtered with the same operators as the
+batch job (service-account and non-admin anti-joins against the static tables), and
 
 * the kept rows are merged into the stored table, partitioned by login date and keyed
   by record, so a copy delivered hours or days later is stored once, without keeping
@@ -25,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from loginwatch import schemas
 from loginwatch.operators import events
 from loginwatch.plans.detection import kept_logins
-from loginwatch.session import cut_lineage
+from loginwatch.session import cut_lineage, spread_thin_scan
 from loginwatch.sources.readers import RECORD_KEY, audit_record_filter, read_table_or_empty
 from loginwatch.sources.sinks import overwrite_partitions
 
@@ -74,14 +75,18 @@ def kept_login_stream(
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The streaming DataFrame of kept logins (copies not yet collapsed)."""
+    """The streaming DataFrame of login-audit records (copies not yet collapsed)."""
     reader = spark.readStream.schema(schemas.AUDIT_EVENTS)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(audit_dir).where(audit_record_filter())
-    return kept_logins(events.login_rows(stream), excluded, non_admins)
+    return reader.parquet(audit_dir).where(audit_record_filter())
+
+
+def kept_batch(records: DataFrame, excluded: DataFrame, non_admins: DataFrame) -> DataFrame:
+    """Kept logins of one micro-batch of audit records."""
+    return kept_logins(events.login_rows(spread_thin_scan(records)), excluded, non_admins)
 
 
 def stream_admin_logins(
@@ -105,7 +110,7 @@ def stream_admin_logins(
     """
     stream = kept_login_stream(spark, audit_dir, excluded, non_admins, path_glob, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda df, batch_id: store_kept_batch(df, batch_id, store_path, arrivals_path)
+        lambda df, batch_id: store_kept_batch(kept_batch(df, excluded, non_admins), batch_id, store_path, arrivals_path)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
