@@ -16,6 +16,7 @@ from loginwatch.functions.patterns import admits, pattern_regex
 from loginwatch.functions.text import alert_description
 from loginwatch.operators import detect
 from loginwatch.operators.windows import MICROS_PER_MINUTE, last_run_end, run_ends_after
+from loginwatch.session import cut_lineage
 from loginwatch.sources.readers import RECORD_KEY
 
 
@@ -81,9 +82,15 @@ def top_admin_clients(kept: DataFrame, k: int = 3) -> DataFrame:
 
 
 def first_seen_admin_clients(kept: DataFrame, allow_list: DataFrame) -> DataFrame:
-    """First use of each (login, client), where it happened, and if the allow-list admits it."""
-    stats = kept.groupBy("login", "client").agg(
-        F.min(F.struct("login_time", "instance")).alias("first"), F.count(F.lit(1)).alias("logins")
+    """First use of each (login, client), where it happened, and if the allow-list admits it.
+
+    The per-pair summary feeds both the allow-list test and the result, so it is
+    materialised once rather than recomputed from the audit scan for each.
+    """
+    stats = cut_lineage(
+        kept.groupBy("login", "client").agg(
+            F.min(F.struct("login_time", "instance")).alias("first"), F.count(F.lit(1)).alias("logins")
+        )
     )
     pairs = stats.select("login", "client")
     a = detect.allow_list_regexes(allow_list).alias("a")
@@ -262,7 +269,7 @@ def staged_alert_descriptions(records: DataFrame) -> DataFrame:
 def allow_list_issues(raw_allow_list: DataFrame, kept: DataFrame) -> DataFrame:
     """Allow-list rows with problems: case, repeats, unseen logins, unused patterns."""
     rows = raw_allow_list.groupBy("login", "personnel_id", "client_pattern").agg(F.count(F.lit(1)).alias("n"))
-    pairs = kept.select("login", "client").distinct()
+    pairs = cut_lineage(kept.select("login", "client").distinct())
     seen_logins = pairs.select("login").distinct().withColumn("seen", F.lit(True))
     r = rows.withColumns(
         {"u_login": F.upper("login"), "u_regex": pattern_regex(F.upper(F.col("client_pattern")))}
@@ -299,9 +306,9 @@ def overlapping_allow_patterns(allow_list: DataFrame, kept: DataFrame) -> DataFr
     patterns = allow_list.select("login", "client_pattern").distinct()
     patterns = patterns.withColumn("pattern_regex", pattern_regex("client_pattern")).alias("a")
     pairs = kept.select("login", "client").distinct().alias("p")
-    admitted = patterns.join(
+    admitted = cut_lineage(patterns.join(
         pairs, (F.col("a.login") == F.col("p.login")) & admits(F.col("p.client"), F.col("a.pattern_regex"))
-    ).select(F.col("a.login").alias("login"), F.col("p.client").alias("client"), F.col("a.client_pattern").alias("pattern"))
+    ).select(F.col("a.login").alias("login"), F.col("p.client").alias("client"), F.col("a.client_pattern").alias("pattern")))
     x = admitted.alias("x")
     y = admitted.alias("y")
     both = x.join(
@@ -343,7 +350,7 @@ def admin_presence_coverage(allow_list: DataFrame, attendance: DataFrame, kept:
     people = allow_list.select("personnel_id").distinct()
     login_dates = kept.select("login", jalali_date("login_time").alias("work_date")).distinct()
     person_logins = allow_list.select("login", "personnel_id").distinct()
-    login_days = person_logins.join(login_dates, "login").select("personnel_id", "work_date").distinct()
+    login_days = cut_lineage(person_logins.join(login_dates, "login").select("personnel_id", "work_date").distinct())
     punch_days = attendance.where(F.col("minute_of_day").isNotNull()).select("personnel_id", "work_date").distinct()
     uncovered = login_days.join(punch_days, ["personnel_id", "work_date"], "left_anti")
 
