@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginwatch.functions.calendar import jalali_date, ntz, punch_seconds, time_of_day, to_datetime
+from loginwatch.functions.calendar import jalali_date, punch_seconds, time_of_day, to_datetime
 
 
 def punch_time(attendance: DataFrame) -> DataFrame:
@@ -94,15 +94,19 @@ def attach_presence(matched: DataFrame, presence: DataFrame) -> DataFrame:
     return joined.select(*cols, *extra)
 
 
-def visible_punches(punches: DataFrame, end_col: str = "window_end") -> DataFrame:
-    """Punches a run ending at ``end_col`` could see: made by then, NULL minutes never.
+def with_run_clock(df: DataFrame, end_col: str = "window_end") -> DataFrame:
+    """Adds the run end's Jalali date ``end_jalali`` and time of day ``end_sec``."""
+    return df.withColumns({"end_jalali": jalali_date(end_col), "end_sec": time_of_day(end_col)})
 
-    Visible when the work date is before the run's Jalali date, or on it with the
-    minute offset (unwrapped) not after the run's time of day.
+
+def visible_punches(punches: DataFrame) -> DataFrame:
+    """Punches a run could see: made by its end, NULL minutes never.
+
+    Visible when the work date is before the run's Jalali date ``end_jalali``, or on it
+    with the minute offset (unwrapped) not after the run's time of day ``end_sec``.
     """
-    end = F.col(end_col)
-    end_date = jalali_date(end)
-    end_sec = time_of_day(end)
+    end_date = F.col("end_jalali")
+    end_sec = F.col("end_sec")
     return punches.where(
         F.col("minute_of_day").isNotNull()
         & ((F.col("work_date") < end_date) | ((F.col("work_date") == end_date) & (F.col("minute_of_day") * 60 <= end_sec)))
@@ -112,6 +116,3 @@ def visible_punches(punches: DataFrame, end_col: str = "window_end") -> DataFram
 def presence_in_range(attendance: DataFrame, first_date: str, last_date: str) -> DataFrame:
     return attendance.where((F.col("work_date") >= first_date) & (F.col("work_date") <= last_date))
 
-
-def as_of_lit(as_of) -> Column:
-    return ntz(as_of)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginwatch.functions.calendar import jalali_date_py, time_of_day
+from loginwatch.functions.calendar import jalali_date_py
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans.tables import FleetTables
@@ -147,7 +147,8 @@ def attach_visible_presence(summaries: DataFrame, allow_list: DataFrame, attenda
     """
     matched = cut_lineage(presence.with_login_clock(detect.match_allow_list(summaries, allow_list)))
     span_keys = ["personnel_id", "window_end", "start_jalali", "finish_jalali"]
-    keys = matched.where(F.col("personnel_id").isNotNull()).select(*span_keys).distinct().alias("k")
+    keys = matched.where(F.col("personnel_id").isNotNull()).select(*span_keys).distinct()
+    keys = cut_lineage(presence.with_run_clock(keys, "window_end")).alias("k")
     punches = presence.punch_time(attendance).alias("p")
     cond = (
         (F.col("k.personnel_id") == F.col("p.personnel_id"))
@@ -155,13 +156,12 @@ def attach_visible_presence(summaries: DataFrame, allow_list: DataFrame, attenda
         & (F.col("p.work_date") <= F.col("k.finish_jalali"))
     )
     seen = keys.join(punches, cond).select(
-        *[F.col(f"k.{c}") for c in span_keys], "p.work_date", "p.minute_of_day", "p.punch_sec"
+        *[F.col(f"k.{c}") for c in span_keys + ["end_jalali", "end_sec"]], "p.work_date", "p.minute_of_day", "p.punch_sec"
     )
-    seen = presence.visible_punches(seen, "window_end")
-    daily = seen.groupBy(*span_keys, "work_date").agg(
+    daily = presence.visible_punches(seen).groupBy(*span_keys, "end_sec", "work_date").agg(
         F.min("punch_sec").cast("int").alias("in_sec"), F.max("punch_sec").cast("int").alias("out_sec")
     )
-    daily = presence.close_open_shift(daily, now_sec=time_of_day("window_end"))
+    daily = presence.close_open_shift(daily, now_sec=F.col("end_sec")).drop("end_sec")
     return matched.join(daily, span_keys, "left")
 
 

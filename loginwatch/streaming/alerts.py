@@ -18,6 +18,7 @@ from loginwatch import schemas
 from loginwatch.functions.calendar import from_instant, to_instant
 from loginwatch.operators.windows import MICROS_PER_MINUTE, lookback_windows
 from loginwatch.plans.detection import window_alerts
+from loginwatch.session import cut_lineage
 from loginwatch.sources.readers import read_table_or_empty
 from loginwatch.sources.sinks import replace_windows
 from loginwatch.streaming.logins import ARRIVALS
@@ -45,8 +46,15 @@ def closed_window_summaries(kept_stream: DataFrame, delay: str = "1 minute", len
 
 
 def store_window_alerts(summaries: DataFrame, allow_list: DataFrame, attendance: DataFrame, alerts_path: str) -> None:
-    stats = summaries.select(
-        from_instant(F.col("w.end")).alias("window_end"), "instance", "login", "client", "start_ts", "finish_ts", "attempts"
+    """Alerts of the windows one micro-batch closed, stored in place of earlier attempts.
+
+    The batch's summaries are materialised first: the checks read them more than once,
+    and each read of the raw batch would run the stateful aggregation again.
+    """
+    stats = cut_lineage(
+        summaries.select(
+            from_instant(F.col("w.end")).alias("window_end"), "instance", "login", "client", "start_ts", "finish_ts", "attempts"
+        )
     )
     alerts = window_alerts(stats, allow_list, attendance).withColumn("window_date", F.to_date("window_end"))
     replace_windows(alerts, alerts_path, WINDOW_ALERTS, "window_date", "window_end")
