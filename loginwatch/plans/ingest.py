@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loginwatch import schemas
 from loginwatch.operators import identity
 from loginwatch.sources.readers import RECORD_KEY, audit_record_filter, read_table, read_table_or_empty
-from loginwatch.sources.sinks import merge_by_partition, overwrite_partitions
+from loginwatch.sources.sinks import append_new_rows, overwrite_partitions, read_batched_table
 from loginwatch.session import cut_lineage
 
 
@@ -19,22 +21,31 @@ def with_event_date_and_usable(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"event_date": F.to_date("time_created"), "usable": usable})
 
 
-def ingest_audit_events(spark: SparkSession, source: str, table_path: str, quarantine_path: str, fmt: str = "parquet") -> DataFrame:
+def export_batch_id(source: str) -> str:
+    """A stable id for one export: the same export always lands as the same batch."""
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+
+
+def ingest_audit_events(
+    spark: SparkSession, source: str, table_path: str, quarantine_path: str, fmt: str = "parquet", batch: str | None = None
+) -> DataFrame:
     """Lands an export into the event table, each record once, and quarantines the rest.
 
-    Both tables are partitioned by event date and merged, not appended: a touched date
-    is rewritten as its stored rows plus the new ones with copies collapsed, so a rerun,
-    a restart after a stop, or a later export repeating old records never duplicates a
-    row. Records that the detection cannot use (another log, event or provider, or no
-    message) also go to the quarantine table. Returns the stored event table.
+    Both tables are partitioned by event date and export batch and only ever appended
+    to: an export stores the records whose (machine, log, record number) no other batch
+    holds yet, in its own partitions. Rerunning an export, or restarting it after a stop
+    part-way, replaces exactly those partitions with the same rows; a later export that
+    repeats old records adds nothing for them. Records the detection cannot use
+    (another log, event or provider, or no message) also go to the quarantine table.
+    Returns the stored event table.
     """
+    batch = batch or export_batch_id(source)
     raw = read_table(spark, source, schemas.AUDIT_EVENTS, fmt)
     rows = with_event_date_and_usable(raw)
-    merge_by_partition(rows, table_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY)
-    stored = read_table_or_empty(spark, table_path, schemas.INGESTED_EVENTS)
-    bad = stored.where(~F.col("usable"))
-    merge_by_partition(bad, quarantine_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY)
-    return read_table_or_empty(spark, table_path, schemas.INGESTED_EVENTS).select(*schemas.INGESTED_EVENTS.fieldNames())
+    append_new_rows(rows, table_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY, batch)
+    stored = read_batched_table(spark, table_path, schemas.INGESTED_EVENTS)
+    append_new_rows(stored.where(~F.col("usable")), quarantine_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY, batch)
+    return read_batched_table(spark, table_path, schemas.INGESTED_EVENTS)
 
 
 NON_ADMIN_STORE = StructType(

@@ -103,5 +103,5 @@ def test_ingest_is_idempotent_and_merges_late_copies(spark, workdir):
     ingest.ingest_audit_events(spark, src1, table, quarantine)
     out = ingest.ingest_audit_events(spark, src2, table, quarantine)
     assert sorted((r.record_id, r.usable) for r in out.collect()) == [(1, True), (2, False), (3, False)]
-    q = spark.read.schema(schemas.INGESTED_EVENTS).parquet(quarantine)
+    q = sinks.read_batched_table(spark, quarantine, schemas.INGESTED_EVENTS)
     assert sorted(r.record_id for r in q.collect()) == [2, 3]
