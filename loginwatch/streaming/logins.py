@@ -5,9 +5,10 @@ micro-batch then goes through ``foreachBatch``, where it is a plain DataFrame: a
 batch is spread over all cores, parsed and filtered with the same operators as the
 batch job (service-account and non-admin anti-joins against the static tables), and
 
-* the kept rows are merged into the stored table, partitioned by login date and keyed
-  by record, so a copy delivered hours or days later is stored once, without keeping
-  every record key in streaming state forever;
+* the kept rows whose record the stored table does not hold yet are appended to it,
+  partitioned by login date and batch; only the record keys of the touched dates are
+  read for that check, so a copy delivered hours or days later is stored once without
+  keeping every record key in streaming state or rewriting stored days;
 * the rows not stored by any earlier batch are written to an append-only arrivals feed
   under the batch's own folder, written once per batch id. This feed is the stream of
   kept logins that downstream streaming jobs read, each record exactly once.
@@ -31,8 +32,7 @@ from loginwatch.sources.readers import RECORD_KEY, audit_record_filter, read_tab
 from loginwatch.sources.sinks import overwrite_partitions
 
 STORED_KEPT = StructType(
-    schemas.KEPT_LOGINS.fields
-    + [StructField("first_batch", LongType(), True), StructField("login_date", DateType(), True)]
+    schemas.KEPT_LOGINS.fields + [StructField("login_date", DateType(), True), StructField("batch", LongType(), True)]
 )
 ARRIVALS = StructType(schemas.KEPT_LOGINS.fields + [StructField("login_date", DateType(), True)])
 
@@ -55,16 +55,20 @@ def store_kept_batch(batch: DataFrame, batch_id: int, store_path: str, arrivals_
     rows = events.collapse_copies(batch).withColumn("login_date", F.to_date("login_time"))
     rows = cut_lineage(rows.select(*ARRIVALS.fieldNames()))
     touched = rows.select("login_date").distinct()
-    stored = read_table_or_empty(spark, store_path, STORED_KEPT).join(touched, "login_date", "left_semi")
-    earlier = stored.where(F.col("first_batch") < batch_id)
-    new = cut_lineage(rows.join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti"))
+    held = (
+        read_table_or_empty(spark, store_path, STORED_KEPT)
+        .where(F.col("batch") != batch_id)
+        .join(touched, "login_date", "left_semi")
+        .select(*RECORD_KEY)
+    )
+    new = cut_lineage(rows.join(held, RECORD_KEY, "left_anti"))
 
     folder = f"{arrivals_path.rstrip('/')}/batch={batch_id}"
     if not _committed(spark, folder):
         new.write.mode("overwrite").parquet(folder)
 
-    merged = earlier.unionByName(new.withColumn("first_batch", F.lit(batch_id).cast("long")))
-    overwrite_partitions(cut_lineage(merged.select(*STORED_KEPT.fieldNames())), store_path, ["login_date"])
+    stored = new.withColumn("batch", F.lit(batch_id).cast("long")).select(*STORED_KEPT.fieldNames())
+    overwrite_partitions(stored, store_path, ["login_date", "batch"])
 
 
 def kept_login_stream(
