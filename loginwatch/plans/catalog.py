@@ -87,32 +87,39 @@ def report_attached(t: FleetTables) -> DataFrame:
 
 
 def read_audit_events(spark, base):
+    """Login-audit records of the database engine (one log, event id and provider family), each record once."""
     return _t(spark, base).audit_events()
 
 
 def read_principals(spark, base):
+    """The fleet's principal snapshot, every row as read."""
     return _t(spark, base).principals()
 
 
 def read_group_members(spark, base):
+    """Windows group listings per server, padding and repeats kept."""
     return _t(spark, base).group_members()
 
 
 def read_allow_list(spark, base):
+    """The allow-list with login and client pattern upper-cased."""
     return _t(spark, base).allow_list()
 
 
 def read_attendance(spark, base):
+    """Clock punches dated from 1404/12/10 to 1405/01/10 (Jalali, as text)."""
     return _t(spark, base).attendance(ATTENDANCE_FIRST, ATTENDANCE_LAST)
 
 
 def read_logon_records(spark, base):
+    """Staged logins of the instances whose name starts with the prefix ``KAV-``."""
     t = _t(spark, base)
     chosen = t.logon_records().select("instance").where(F.col("instance").startswith(STAGED_PREFIX)).distinct()
     return t.logon_records(instances=chosen)
 
 
 def ingest_audit_events(spark, base):
+    """Lands the audit export into a fresh event table and quarantine; returns the stored events."""
     t = _t(spark, base)
     work = new_work_dir(spark, "ingest")
     from loginwatch.plans.ingest import ingest_audit_events as ingest
@@ -124,32 +131,39 @@ def ingest_audit_events(spark, base):
 
 
 def within_lookback(spark, base):
+    """Audit records logged in the 1,440 minutes before the report time."""
     start, end = events.lookback_bounds(REPORT_AS_OF, REPORT_MINUTES)
     return _t(spark, base).audit_scan(time_from=start, time_to=end).dropDuplicates(RECORD_KEY)
 
 
 def successful_logins(spark, base):
+    """Records showing a successful login with its three needed keys in order."""
     return events.successful_logins(_t(spark, base).audit_scan()).dropDuplicates(RECORD_KEY)
 
 
 def parse_audit_messages(spark, base):
+    """Login, instance and client of every parsable successful login."""
     return events.collapse_copies(events.parse_audit_messages(events.successful_logins(_t(spark, base).audit_scan())))
 
 
 def normalize_logins(spark, base):
+    """Parsed logins in staging form (whole seconds, upper case, stored widths)."""
     return normalized_logins(_t(spark, base))
 
 
 def drop_excluded_logins(spark, base):
+    """Normalised logins without the service accounts."""
     return excluded_removed(_t(spark, base))
 
 
 def drop_non_admins(spark, base):
+    """Possible administrator logins of the whole period (the kept logins)."""
     t = _t(spark, base)
     return identity.drop_non_admins(excluded_removed(t), fleet_non_admins(t))
 
 
 def quarantine_unparsed_audit_events(spark, base):
+    """Successful-login records that do not parse, written to a quarantine folder and read back."""
     t = _t(spark, base)
     rows = events.unparsed_audit_messages(events.successful_logins(t.audit_scan())).dropDuplicates(RECORD_KEY)
     folder = new_work_dir(spark, "quarantine")
@@ -158,14 +172,17 @@ def quarantine_unparsed_audit_events(spark, base):
 
 
 def duplicate_audit_events(spark, base):
+    """Records the export delivered more than once, and whether the copies agree."""
     return reports.duplicate_audit_events(_t(spark, base).raw_audit_events())
 
 
 def late_audit_events(spark, base):
+    """Records that reached the log after the last scheduled run covering them."""
     return reports.late_audit_events(first_arrivals(_t(spark, base)))
 
 
 def active_instances(spark, base):
+    """Instances with kept logins in the report window, with their counts."""
     return detect.active_instances(window_kept(_t(spark, base)))
 
 
@@ -173,28 +190,34 @@ def active_instances(spark, base):
 
 
 def non_admin_principals(spark, base):
+    """Logins directly known not to be sysadmins."""
     return identity.non_admin_principals(_t(spark, base).principals())
 
 
 def non_admin_groups(spark, base):
+    """Windows groups that are not sysadmins."""
     return identity.non_admin_groups(_t(spark, base).principals())
 
 
 def expand_groups(spark, base):
+    """Direct members of the non-admin groups."""
     t = _t(spark, base)
     return identity.expand_groups(identity.non_admin_groups(t.principals()), t.group_members())
 
 
 def non_admin_group_logins(spark, base):
+    """Members reaching a server through a non-admin group without admin privilege."""
     t = _t(spark, base)
     return identity.non_admin_group_logins(identity.expand_groups(identity.non_admin_groups(t.principals()), t.group_members()))
 
 
 def non_admin_logins(spark, base):
+    """The fleet's known non-administrator logins per server."""
     return fleet_non_admins(_t(spark, base))
 
 
 def refresh_non_admin_logins(spark, base):
+    """Stores the non-admin login set in a fresh store; returns the stored rows."""
     t = _t(spark, base)
     from loginwatch.plans.ingest import refresh_non_admin_logins as refresh
 
@@ -202,10 +225,12 @@ def refresh_non_admin_logins(spark, base):
 
 
 def transitive_group_members(spark, base):
+    """Every account reachable through nested groups, with its shortest depth."""
     return identity.transitive_group_members(_t(spark, base).group_members())
 
 
 def unresolved_role_checks(spark, base):
+    """Principals with an unresolved sysadmin check and their kept logins."""
     t = _t(spark, base)
     return reports.unresolved_role_checks(t.principals(), whole_period_kept(t))
 
@@ -214,11 +239,13 @@ def unresolved_role_checks(spark, base):
 
 
 def qualify_instance_name(spark, base):
+    """Connection labels of the fleet's server names."""
     servers = _t(spark, base).principals().select("server_name").distinct()
     return names.qualify_instance_name(servers, REPORT_DOMAIN, REPORT_PORT)
 
 
 def build_endpoints(spark, base):
+    """Connection endpoints from the host inventory."""
     return names.build_endpoints(_t(spark, base).hosts())
 
 
@@ -226,10 +253,12 @@ def build_endpoints(spark, base):
 
 
 def login_stats(spark, base):
+    """Per instance, login and client: first and last login time and count in the report window."""
     return detect.login_stats(window_kept(_t(spark, base)))
 
 
 def client_pattern_match(spark, base):
+    """Every allow-list pattern and observed client it admits."""
     t = _t(spark, base)
     pats = t.allow_list().select("client_pattern").distinct()
     clients = normalized_logins(t).select("client").distinct()
@@ -237,40 +266,49 @@ def client_pattern_match(spark, base):
 
 
 def match_allow_list(spark, base):
+    """Report-window summaries with the personnel id of each allow-list row that admits them."""
     return report_matched(_t(spark, base))
 
 
 def time_of_day(spark, base):
+    """Seconds after midnight of each staged login."""
     return _t(spark, base).logon_records().select("id", calendar.time_of_day("login_time").alias("login_sec"))
 
 
 def jalali_date(spark, base):
+    """Jalali date of each staged login."""
     return _t(spark, base).logon_records().select("id", calendar.jalali_date("login_time").alias("login_jalali"))
 
 
 def punch_time(spark, base):
+    """Each punch as seconds after midnight."""
     return presence.punch_time(_t(spark, base).attendance())
 
 
 def daily_presence(spark, base):
+    """Earliest and latest punch per person and Jalali date."""
     return presence.daily_presence(presence.punch_time(_t(spark, base).attendance()))
 
 
 def close_open_shift(spark, base):
+    """Daily presence with single-punch days kept open until the report time."""
     return report_presence(_t(spark, base))
 
 
 def attach_presence(spark, base):
+    """Matched report-window summaries with the presence of every date they span."""
     return report_attached(_t(spark, base))
 
 
 def unknown_admin_or_client(spark, base):
+    """Rule 1: report-window summaries no allow-list row admits."""
     return detect.unknown_admin_or_client(report_attached(_t(spark, base))).select(
         "instance", "login", "client", "start_ts", "finish_ts", "start_sec", "finish_sec", "attempts"
     )
 
 
 def outside_presence(spark, base):
+    """Rule 2: known admins whose first or last login lies outside the day's presence."""
     return detect.outside_presence(report_attached(_t(spark, base))).select(
         "instance",
         "login",
@@ -288,10 +326,12 @@ def outside_presence(spark, base):
 
 
 def alert_description(spark, base):
+    """The alert sentence of every summary of the staging table."""
     return reports.staged_alert_descriptions(_t(spark, base).logon_records())
 
 
 def to_alerts(spark, base):
+    """Alert rows of the report window (both rules)."""
     attached = report_attached(_t(spark, base))
     return detect.flagged_to_alerts(attached)
 
@@ -305,19 +345,23 @@ def detect_unexpected_admin_logins_plan(spark, base):
 
 
 def unknown_admin_alerts(spark, base):
+    """Rule-1 alerts of the report window; attendance is not read."""
     t = _t(spark, base)
     return detection.unknown_admin_alerts(window_kept(t), t.allow_list())
 
 
 def absent_admin_alerts(spark, base):
+    """Report-window alerts, also raised for known admins without punches."""
     return detection.detect_unexpected_admin_logins(_t(spark, base), REPORT_AS_OF, REPORT_MINUTES, alert_when_absent=True)
 
 
 def distinct_alerts(spark, base):
+    """Report-window alerts with equal alerts collapsed."""
     return detection.detect_unexpected_admin_logins(_t(spark, base), REPORT_AS_OF, REPORT_MINUTES, distinct=True)
 
 
 def write_alerts(spark, base):
+    """Stores the report window's alerts in a fresh alert table; returns the stored rows."""
     t = _t(spark, base)
     path = new_work_dir(spark, "alerts")
     alerts = detection.detect_unexpected_admin_logins(t, REPORT_AS_OF, REPORT_MINUTES)
@@ -326,6 +370,7 @@ def write_alerts(spark, base):
 
 
 def append_logon_records(spark, base):
+    """Stages the 5-minute batch before the report time in a fresh staging table; returns it."""
     t = _t(spark, base)
     start, _ = events.lookback_bounds(REPORT_AS_OF, JOB_MINUTES)
     batch = window_kept(t, REPORT_AS_OF, JOB_MINUTES)
@@ -333,6 +378,7 @@ def append_logon_records(spark, base):
 
 
 def purge_superseded_batches(spark, base):
+    """The staging table with superseded batches removed, stored and read back."""
     t = _t(spark, base)
     path = new_work_dir(spark, "logon_records")
     sinks.store_logon_records(sinks.purge_superseded_batches(t.logon_records()), path)
@@ -343,6 +389,7 @@ def purge_superseded_batches(spark, base):
 
 
 def lookback_windows_query(spark, base):
+    """Every kept login paired with each scheduled run that sees it."""
     kept = whole_period_kept(_t(spark, base))
     return lookback_windows(kept).select(
         "machine_name", "log_name", "record_id", "instance", "login", "client", "login_time", "window_start", "window_end"
@@ -350,23 +397,28 @@ def lookback_windows_query(spark, base):
 
 
 def double_reported_logins(spark, base):
+    """Kept logins per instance and day, and how many two runs report."""
     return reports.double_reported_logins(whole_period_kept(_t(spark, base)))
 
 
 def window_admin_login_counts(spark, base):
+    """Kept logins, accounts and clients per instance and run window."""
     return reports.window_admin_login_counts(lookback_windows(whole_period_kept(_t(spark, base))))
 
 
 def replay_unexpected_admin_logins(spark, base):
+    """The alerts of every scheduled run of the period, each with its run end."""
     t = _t(spark, base)
     return detection.replay_unexpected_admin_logins(whole_period_kept(t), t.allow_list(), t.attendance())
 
 
 def alert_counts_per_instance_day(spark, base):
+    """Replayed alert volume per instance and day."""
     return reports.alert_counts_per_instance_day(replay_unexpected_admin_logins(spark, base))
 
 
 def stream_admin_logins(spark, base):
+    """Runs the kept-login stream over the audit table to completion; returns the stored logins."""
     from loginwatch.streaming.logins import read_stored_kept_logins
     from loginwatch.streaming.logins import stream_admin_logins as start
 
@@ -389,6 +441,7 @@ def stream_admin_logins(spark, base):
 
 
 def stream_unexpected_admin_logins(spark, base):
+    """Runs both streams to completion; returns the alerts of the closed windows."""
     from loginwatch.streaming.alerts import read_window_alerts
     from loginwatch.streaming.alerts import stream_unexpected_admin_logins as start_alerts
     from loginwatch.streaming.logins import stream_admin_logins as start_logins
@@ -412,6 +465,7 @@ def stream_unexpected_admin_logins(spark, base):
 
 
 def stream_dropped_late_logins(spark, base):
+    """Kept logins the alert stream would drop as late, in arrival order."""
     from loginwatch.streaming.alerts import dropped_late_logins
 
     t = _t(spark, base)
@@ -424,56 +478,68 @@ def stream_dropped_late_logins(spark, base):
 
 
 def admin_logins_per_day(spark, base):
+    """Daily activity of each possible administrator per instance."""
     return reports.admin_logins_per_day(whole_period_kept(_t(spark, base)))
 
 
 def first_seen_admin_clients(spark, base):
+    """First use of each client by each possible administrator, and whether it is allowed."""
     t = _t(spark, base)
     return reports.first_seen_admin_clients(whole_period_kept(t), t.allow_list())
 
 
 def top_admin_clients(spark, base):
+    """The three busiest clients of possible administrators per instance."""
     return reports.top_admin_clients(whole_period_kept(_t(spark, base)))
 
 
 def service_account_activity(spark, base):
+    """Daily successful logins of service accounts per instance."""
     t = _t(spark, base)
     return reports.service_account_activity(events.excluded_login_rows(normalized_logins(t), t.excluded_logins()))
 
 
 def approx_distinct_clients(spark, base):
+    """Estimated distinct clients per instance and day, from sketches."""
     t = _t(spark, base)
     return reports.approx_distinct_clients(events.login_rows(t.audit_scan()))
 
 
 def approx_login_time_quantiles(spark, base):
+    """Approximate median and 90th-percentile login time of day per possible administrator."""
     return reports.approx_login_time_quantiles(whole_period_kept(_t(spark, base)))
 
 
 def usual_hours_outliers(spark, base):
+    """Logins after the report time scored against each login's earlier hours and instances."""
     t = _t(spark, base)
     return reports.usual_hours_outliers(whole_period_kept(t), t.allow_list(), REPORT_AS_OF)
 
 
 def staged_batch_summary(spark, base):
+    """What the staging table holds per instance."""
     return reports.staged_batch_summary(_t(spark, base).logon_records())
 
 
 def allow_list_issues(spark, base):
+    """Allow-list rows with case, repeat, unseen-login or unused-pattern problems."""
     t = _t(spark, base)
     return reports.allow_list_issues(t.raw_allow_list(), whole_period_kept(t))
 
 
 def overlapping_allow_patterns(spark, base):
+    """Pairs of one login's patterns that both admit an observed client."""
     t = _t(spark, base)
     return reports.overlapping_allow_patterns(t.allow_list(), whole_period_kept(t))
 
 
 def attendance_anomalies(spark, base):
+    """Person-days whose punches break the presence rule's assumptions."""
     return reports.attendance_anomalies(_t(spark, base).attendance())
 
 
 def admin_presence_coverage(spark, base):
+    """Per allow-listed person: login days, punch days and login days without punches."""
     t = _t(spark, base)
     return reports.admin_presence_coverage(t.allow_list(), t.attendance(), whole_period_kept(t))
 
