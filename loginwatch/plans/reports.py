@@ -84,12 +84,17 @@ def top_admin_clients(kept: DataFrame, k: int = 3) -> DataFrame:
 def first_seen_admin_clients(kept: DataFrame, allow_list: DataFrame) -> DataFrame:
     """First use of each (login, client), where it happened, and if the allow-list admits it.
 
-    The per-pair summary feeds both the allow-list test and the result, so it is
+    The large side is reduced by a hash aggregation per (login, client, instance);
+    only that small result is ordered to pick the first instance (smallest name on
+    ties). The per-pair summary feeds both the allow-list test and the result, so it is
     materialised once rather than recomputed from the audit scan for each.
     """
+    per_instance = kept.groupBy("login", "client", "instance").agg(
+        F.min("login_time").alias("first_time"), F.count(F.lit(1)).alias("n")
+    )
     stats = cut_lineage(
-        kept.groupBy("login", "client").agg(
-            F.min(F.struct("login_time", "instance")).alias("first"), F.count(F.lit(1)).alias("logins")
+        per_instance.groupBy("login", "client").agg(
+            F.min(F.struct("first_time", "instance")).alias("first"), F.sum("n").alias("logins")
         )
     )
     pairs = stats.select("login", "client")
@@ -100,7 +105,7 @@ def first_seen_admin_clients(kept: DataFrame, allow_list: DataFrame) -> DataFram
     return stats.join(allowed, ["login", "client"], "left").select(
         "login",
         "client",
-        F.col("first.login_time").alias("first_seen"),
+        F.col("first.first_time").alias("first_seen"),
         F.col("first.instance").alias("first_instance"),
         "logins",
         F.coalesce(F.col("allowed"), F.lit(False)).alias("allowed"),
