@@ -433,3 +433,17 @@ INGEST_AUDIT_EVENTS_SQL = """SELECT DISTINCT ON (machine_name, log_name, record_
 FROM audit_events"""
 
 STREAM_ADMIN_LOGINS_SQL = _with("kept") + "SELECT machine_name, log_name, record_id, login_time, login, instance, client FROM kept"
+
+TRANSITIVE_GROUP_MEMBERS_SQL = """WITH RECURSIVE
+links AS (SELECT DISTINCT server_name, upper(permission_path) AS g, upper(account_name) AS m FROM group_members
+          WHERE upper(permission_path) <> upper(account_name)),
+grp AS (SELECT DISTINCT server_name, upper(account_name) AS m FROM group_members WHERE rtrim(type) = 'group'),
+walk(server_name, root, m, depth, path) AS (
+  SELECT server_name, g, m, 1, [g, m] FROM links
+  UNION ALL
+  SELECT w.server_name, w.root, l.m, w.depth + 1, list_append(w.path, l.m)
+  FROM walk w
+  JOIN grp ON grp.server_name = w.server_name AND grp.m = w.m
+  JOIN links l ON l.server_name = w.server_name AND l.g = w.m
+  WHERE NOT list_contains(w.path, l.m))
+SELECT server_name, root AS group_name, m AS account_name, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""

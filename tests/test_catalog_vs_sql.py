@@ -70,6 +70,7 @@ PAIRS = {
     "append_logon_records": (catalog.append_logon_records, q.APPEND_LOGON_RECORDS_SQL),
     "ingest_audit_events": (catalog.ingest_audit_events, q.INGEST_AUDIT_EVENTS_SQL),
     "stream_admin_logins": (catalog.stream_admin_logins, q.STREAM_ADMIN_LOGINS_SQL),
+    "transitive_group_members": (catalog.transitive_group_members, q.TRANSITIVE_GROUP_MEMBERS_SQL),
     "stream_unexpected_admin_logins": (catalog.stream_unexpected_admin_logins, q.STREAM_UNEXPECTED_ADMIN_LOGINS_SQL),
 }
 
