@@ -6,6 +6,7 @@ All records are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from loginwatch import schemas
 from loginwatch.operators import identity
@@ -65,3 +66,35 @@ def test_restart_gives_each_kept_login_once_and_alerts_match_replay(spark, workd
     last = max(r.login_time for r in stored.collect()) - dt.timedelta(minutes=1)
     expected = sorted(tuple(r) for r in replay.collect() if r.window_end <= last)
     assert got == expected and len(got) >= 1
+
+
+def test_alert_stream_restarts_neither_lose_nor_repeat(spark, workdir):
+    drops = [
+        [record(1, 0), record(2, 1, client="KIOSK")],
+        [record(4, 9, client="KIOSK"), record(5, 3, ingest_delay=30)],
+        [record(6, 20, client="KIOSK"), record(7, 5, client="KIOSK"), record(8, 40)],
+    ]
+    src = f"{workdir}/audit"
+    excluded = spark.createDataFrame([], schemas.EXCLUDED_LOGINS)
+    non_admins = identity.non_admin_logins(spark.createDataFrame([], schemas.PRINCIPALS), spark.createDataFrame([], schemas.GROUP_MEMBERS))
+    allow = spark.createDataFrame([("DOM\\ADMIN", 1, "WS%")], schemas.ALLOW_LIST)
+    punches = spark.createDataFrame([(1, "1404/12/19", 480)], schemas.ATTENDANCE)
+    store, arrivals, out = f"{workdir}/kept", f"{workdir}/arrivals", f"{workdir}/alerts"
+
+    def run_both():
+        login_stream.stream_admin_logins(spark, src, excluded, non_admins, store, arrivals, f"{workdir}/c1").awaitTermination()
+        alert_stream.stream_unexpected_admin_logins(spark, arrivals, allow, punches, out, f"{workdir}/c2").awaitTermination()
+
+    for i, drop in enumerate(drops):
+        spark.createDataFrame(drop, schemas.AUDIT_EVENTS).coalesce(1).write.mode("append").parquet(f"{src}/drop={i}")
+        run_both()
+    got = Counter(tuple(r) for r in alert_stream.read_window_alerts(spark, out).collect())
+    run_both()
+    assert Counter(tuple(r) for r in alert_stream.read_window_alerts(spark, out).collect()) == got
+
+    stored = login_stream.read_stored_kept_logins(spark, store)
+    replay = Counter(tuple(r) for r in detection.replay_unexpected_admin_logins(stored, allow, punches).collect())
+    assert not got - replay
+    # windows closed before the late record 7 (09:05) arrived are complete
+    early = Counter({k: v for k, v in replay.items() if k[0] <= dt.datetime(2026, 3, 10, 9, 4)})
+    assert early and not early - got
