@@ -105,3 +105,26 @@ def test_ingest_is_idempotent_and_merges_late_copies(spark, workdir):
     assert sorted((r.record_id, r.usable) for r in out.collect()) == [(1, True), (2, False), (3, False)]
     q = sinks.read_batched_table(spark, quarantine, schemas.INGESTED_EVENTS)
     assert sorted(r.record_id for r in q.collect()) == [2, 3]
+
+
+def test_detection_run_retry_changes_nothing(spark, workdir):
+    from loginwatch.plans import catalog, detection
+    from loginwatch.plans.tables import FleetTables
+    from tests.conftest import table_dir
+
+    t = FleetTables(spark, table_dir("sf0.01"))
+    staging, alerts = f"{workdir}/staging", f"{workdir}/alerts"
+    sinks.store_logon_records(t.logon_records(), staging)
+    before = staged(spark, staging)
+    first = Counter(tuple(r) for r in detection.run_detection(t, catalog.REPORT_AS_OF, catalog.REPORT_MINUTES, staging, alerts).collect())
+    after_first = staged(spark, staging)
+    second = Counter(tuple(r) for r in detection.run_detection(t, catalog.REPORT_AS_OF, catalog.REPORT_MINUTES, staging, alerts).collect())
+    assert first == second and first
+    assert staged(spark, staging) == after_first
+    assert Counter(tuple(r) for r in sinks.read_alerts(spark, alerts).collect()) == first
+    active = {r.instance for r in catalog.window_kept(t).select("instance").distinct().collect()}
+    idle_before = Counter({k: v for k, v in before.items() if k[4] not in active})
+    idle_after = Counter({k: v for k, v in after_first.items() if k[4] not in active})
+    assert idle_before == idle_after
+    start = catalog.REPORT_AS_OF - dt.timedelta(minutes=catalog.REPORT_MINUTES)
+    assert all(k[1] >= start for k in after_first if k[4] in active)
