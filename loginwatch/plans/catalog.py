@@ -417,6 +417,11 @@ def alert_counts_per_instance_day(spark, base):
     return reports.alert_counts_per_instance_day(replay_unexpected_admin_logins(spark, base))
 
 
+def alert_first_occurrence(spark, base):
+    """Each distinct replayed alert with the first and last run raising it and how often."""
+    return reports.alert_first_occurrence(replay_unexpected_admin_logins(spark, base))
+
+
 def stream_admin_logins(spark, base):
     """Runs the kept-login stream over the audit table to completion; returns the stored logins."""
     from loginwatch.streaming.logins import read_stored_kept_logins

@@ -447,3 +447,9 @@ walk(server_name, root, m, depth, path) AS (
   JOIN links l ON l.server_name = w.server_name AND l.g = w.m
   WHERE NOT list_contains(w.path, l.m))
 SELECT server_name, root AS group_name, m AS account_name, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""
+
+ALERT_FIRST_OCCURRENCE_SQL = (
+    _REPLAY_WITH
+    + "SELECT event_source, module, event_ts, severity, description, is_sms, min(window_end) AS first_window_end, "
+    "max(window_end) AS last_window_end, count(*) AS raised FROM replayed GROUP BY ALL"
+)

@@ -238,6 +238,19 @@ def alert_counts_per_instance_day(replayed: DataFrame) -> DataFrame:
     )
 
 
+def alert_first_occurrence(replayed: DataFrame) -> DataFrame:
+    """Each distinct alert of a replay with the first run that raised it and its repeats.
+
+    Overlapping look-backs and later runs raise the same alert again; a notifier that
+    should page once per alert needs the first run only. A hash aggregation per alert.
+    """
+    return replayed.groupBy("event_source", "module", "event_ts", "severity", "description", "is_sms").agg(
+        F.min("window_end").alias("first_window_end"),
+        F.max("window_end").alias("last_window_end"),
+        F.count(F.lit(1)).alias("raised"),
+    )
+
+
 # --- staging table -------------------------------------------------------------------------
 
 

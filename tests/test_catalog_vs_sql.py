@@ -51,6 +51,7 @@ PAIRS = {
     "double_reported_logins": (catalog.double_reported_logins, q.DOUBLE_REPORTED_LOGINS_SQL),
     "replay_unexpected_admin_logins": (catalog.replay_unexpected_admin_logins, q.REPLAY_UNEXPECTED_ADMIN_LOGINS_SQL),
     "alert_counts_per_instance_day": (catalog.alert_counts_per_instance_day, q.ALERT_COUNTS_PER_INSTANCE_DAY_SQL),
+    "alert_first_occurrence": (catalog.alert_first_occurrence, q.ALERT_FIRST_OCCURRENCE_SQL),
     "duplicate_audit_events": (catalog.duplicate_audit_events, q.DUPLICATE_AUDIT_EVENTS_SQL),
     "late_audit_events": (catalog.late_audit_events, q.LATE_AUDIT_EVENTS_SQL),
     "admin_logins_per_day": (catalog.admin_logins_per_day, q.ADMIN_LOGINS_PER_DAY_SQL),
