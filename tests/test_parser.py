@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from loginwatch import schemas
 from loginwatch.operators import events
 
@@ -104,3 +107,43 @@ def test_unparsed_rows_are_the_dropped_ones(spark):
     rows = [(i, "M1", T, "Application", "MSSQLSERVER", 33205, m, T) for i, m in enumerate([GOOD, bad])]
     df = events.successful_logins(spark.createDataFrame(rows, schemas.AUDIT_EVENTS))
     assert [r.record_id for r in events.unparsed_audit_messages(df).collect()] == [1]
+
+
+def brute_parse(message: str):
+    """The parse rule applied line by line: keys only after a line feed, any case."""
+    lines = message.split("\n")
+
+    def value(i, key):
+        line = lines[i]
+        return line[len(key):] if line.lower().startswith(key) and len(line) > len(key) else None
+
+    idx = range(1, len(lines))
+    hosts = [i for i in idx if value(i, "host_name:") is not None]
+    if not hosts:
+        return None
+    k = max(hosts)
+    insts = [i for i in idx if i < k and value(i, "server_instance_name:") is not None]
+    if not insts:
+        return None
+    j = max(insts)
+    logins = [i for i in idx if i < j and value(i, "server_principal_name:") is not None]
+    if not logins:
+        return None
+    i = min(logins)
+    return value(i, "server_principal_name:"), value(j, "server_instance_name:"), value(k, "host_name:")
+
+
+_LINE = st.sampled_from(
+    ["server_principal_name:", "SERVER_PRINCIPAL_NAME:", "session_server_principal_name:", "server_instance_name:",
+     "Server_Instance_Name:", "host_name:", "HOST_NAME:", "x_host_name:", "other:"]
+).flatmap(lambda k: st.text(alphabet="ab \r:", max_size=3).map(lambda v: k + v))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(_LINE, max_size=8).map(lambda ls: "head\n" + "\n".join(ls)), min_size=1, max_size=20))
+def test_parser_agrees_with_line_rule(spark, messages):
+    rows = [(i, "M1", T, "Application", "MSSQLSERVER", 33205, m, T) for i, m in enumerate(messages)]
+    df = spark.createDataFrame(rows, schemas.AUDIT_EVENTS)
+    got = {r.record_id: (r.login, r.instance, r.client) for r in events.parse_audit_messages(df).collect()}
+    expected = {i: p for i, m in enumerate(messages) if (p := brute_parse(m)) is not None}
+    assert got == expected
