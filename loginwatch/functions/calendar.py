@@ -23,10 +23,6 @@ JALALI_CYCLE_YEARS = 33
 JALALI_FIRST_HALF_DAYS = 186  # six 31-day months, followed by 30-day months
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,13 +41,39 @@ def to_datetime(value) -> _dt.datetime:
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp.
+
+    Built from the calendar fields read as UTC, because timestamp arithmetic on
+    ``TIMESTAMP_NTZ`` passes through the session time zone and would shift wall-clock
+    times that fall into a daylight-saving gap there.
+    """
+    c = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), c)
+    instant = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+    return F.unix_micros(instant)
 
 
 def from_epoch_micros(micros) -> Column:
-    """Inverse of :func:`epoch_micros`, giving ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", _col(micros), _epoch())
+    """Inverse of :func:`epoch_micros`, giving ``TIMESTAMP_NTZ`` (calendar fields only)."""
+    m = _col(micros)
+    day_micros = F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)
+    days = F.floor(m / day_micros)
+    of_day = m - days * day_micros
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    seconds = ((of_day % (60 * MICROS_PER_SECOND)) / MICROS_PER_SECOND).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(of_day / (3600 * MICROS_PER_SECOND)).cast("int"),
+        (F.floor(of_day / (60 * MICROS_PER_SECOND)) % 60).cast("int"),
+        seconds,
+    )
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero, zone-free."""
+    return ((epoch_micros(end) - epoch_micros(start)) / MICROS_PER_SECOND).cast("long")
 
 
 def to_instant(ts) -> Column:

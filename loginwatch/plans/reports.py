@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginwatch.functions.calendar import epoch_micros, jalali_date, ntz, time_of_day
+from loginwatch.functions.calendar import epoch_micros, jalali_date, ntz, seconds_between, time_of_day
 from loginwatch.functions.patterns import admits, pattern_regex
 from loginwatch.functions.text import alert_description
 from loginwatch.operators import detect
@@ -47,7 +47,7 @@ def late_audit_events(records: DataFrame, length: int = 5, slide: int = 4) -> Da
         "time_created",
         "ingested_at",
         "last_run_end",
-        F.timestamp_diff("SECOND", F.col("time_created"), F.col("ingested_at")).alias("delay_seconds"),
+        seconds_between("time_created", "ingested_at").alias("delay_seconds"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from loginwatch import schemas
-from loginwatch.functions.calendar import from_instant, to_instant
+from loginwatch.functions.calendar import epoch_micros, from_epoch_micros, from_instant, to_instant
 from loginwatch.operators.windows import MICROS_PER_MINUTE, lookback_windows
 from loginwatch.plans.detection import window_alerts
 from loginwatch.session import cut_lineage
@@ -96,13 +96,16 @@ def dropped_late_logins(arrived: DataFrame, delay_minutes: int = 1, length: int
     ended at or before that watermark. The running maximum is taken over one row per
     arrival minute, so its size follows the length of the period, not the data volume.
     """
-    minute = F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingested_at")) / MICROS_PER_MINUTE)
+    minute = F.floor(epoch_micros("ingested_at") / MICROS_PER_MINUTE)
     with_minute = arrived.withColumn("arrival_minute", minute)
     per_minute = with_minute.groupBy("arrival_minute").agg(F.max("login_time").alias("max_login"))
     running = per_minute.withColumn(
         "seen_before",
         F.max("max_login").over(Window.orderBy("arrival_minute").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("arrival_minute", F.timestamp_add("MINUTE", F.lit(-delay_minutes), F.col("seen_before")).alias("watermark"))
+    ).select(
+        "arrival_minute",
+        from_epoch_micros(epoch_micros("seen_before") - delay_minutes * MICROS_PER_MINUTE).alias("watermark"),
+    )
     windows = lookback_windows(with_minute, length, slide)
     return (
         windows.join(running, "arrival_minute")
