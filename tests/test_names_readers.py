@@ -49,3 +49,18 @@ def test_attendance_range_is_text_compared(spark, workdir):
     ).write.parquet(path)
     out = sorted(tuple(r) for r in readers.read_attendance(spark, path, "1404/12/10", "1405/01/10").collect())
     assert out == [(1, "1404/12/10", None), (1, "1405/01/10", 1500)]
+
+
+def test_logon_records_by_list_or_frame(spark, workdir):
+    import datetime as dt
+
+    from loginwatch.sources import sinks
+
+    t = dt.datetime(2026, 3, 5, 9, 0, 0)
+    rows = [(1, t, t, "A", "DB\\ONE", "WS"), (2, t, t, "B", "DB2", None), (3, t, t, "C", "db2", "WS")]
+    path = f"{workdir}/staging"
+    sinks.store_logon_records(spark.createDataFrame(rows, schemas.LOGON_RECORDS), path)
+    by_list = sorted(tuple(r) for r in readers.read_logon_records(spark, path, instances=["DB\\ONE", "DB2"]).collect())
+    frame = spark.createDataFrame([("DB\\ONE",), ("DB2",), ("DB2",)], "instance string")
+    by_frame = sorted(tuple(r) for r in readers.read_logon_records(spark, path, instances=frame).collect())
+    assert by_list == by_frame == sorted(rows[:2])
