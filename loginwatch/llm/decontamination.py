@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginwatch.llm.rows import without
 from loginwatch.llm.words import ALPHANUMERIC, blocks, find_words, gram_hashes, mix
 from loginwatch.session import cut_lineage
 
@@ -117,8 +118,8 @@ def _covered(spans: Column) -> Column:
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``), what it shares with ``items``
-    (``item_id``, ``text``): ``doc_id``, ``n_words``, ``n_hit`` (words inside any shared
+    """For each row of ``docs`` (``key``, ``text``), what it shares with ``items``
+    (``item_id``, ``text``): ``key``, ``n_words``, ``n_hit`` (words inside any shared
     window), ``items`` (sorted ids, as strings) and ``contaminated``.
 
     A null or empty text has no words and shares nothing; neither does an item without
@@ -134,9 +135,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     lengths = sorted(r["length"] for r in marks.select("length").distinct().collect())
     # Items that share a passage share its fingerprints: each distinct one is compared once.
     known = marks.select("mark", "length", "print", "before", "after").distinct()
-    found = (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .mapInArrow(_fingerprints("doc_id", lengths, _bitmap(marks)), f"doc_id bigint, n_words bigint, prints array<{_PRINT}>")
+    kind = docs.schema["key"].dataType.simpleString()
+    found = docs.select("key", "text").mapInArrow(
+        _fingerprints("key", lengths, _bitmap(marks)), f"key {kind}, n_words bigint, prints array<{_PRINT}>"
     )
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     left, right = _common(F.col("before"), F.col("b")), _common(F.col("after"), F.col("a"))
@@ -152,18 +153,25 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
     return (
-        found.select("row", "doc_id", "n_words").join(words.join(shared, "row"), "row", "left")
+        found.select("row", "key", "n_words").join(words.join(shared, "row"), "row", "left")
         .select(
-            "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"),
         )
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text shares no window with ``items``, with all their columns."""
+    key = F.unhex(F.md5("text"))
+    shared = benchmark_overlap(docs.select(key.alias("key"), "text"), items).where("contaminated").select("key").distinct()
+    return without(docs, shared, [key])
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Overlap of the ``documents`` table with the ``benchmark`` table."""
-    found = benchmark_overlap(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select(F.col("doc_id").cast("bigint").alias("key"), "text")
+    return benchmark_overlap(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select(
+        F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
     )

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginwatch.llm.rows import without
 from loginwatch.llm.words import SPACED, blocks, find_words, gram_hashes, mix
 from loginwatch.session import cut_lineage
 
@@ -260,6 +261,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group, with all columns of ``docs``.
+
+    The one with the smallest id stays; of rows that repeat its id and text, one stays.
+    """
+    doc_id, key = F.col("doc_id").cast("bigint"), F.unhex(F.md5("text"))
+    groups = cut_lineage(near_duplicate_groups(docs).select("doc_id", "text_key", "kept"))
+    left = without(docs, groups.where("not kept").select("doc_id", "text_key").distinct(), [doc_id, key])
+    repeated = groups.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    rows = left.select(F.struct("*").alias("row"), doc_id.alias("id"), key.alias("key"))
+    return rows.dropDuplicates(["id", "key"]).select("row.*")
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_groups(spark.read.parquet(f"{tables}/documents.parquet")).drop("text_key")
