@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # One token of a pattern: a negated class, a class, or any single character.
 _TOKEN = r"(?s)\[\^[^\]]+\]|\[[^\]]+\]|."
-# Characters that must be escaped inside a Java character class.
-_CLASS_SPECIAL = r"([\\\[&^])"
+# One item of a class: a range, or any single character.
+_CLASS_ITEM = r"(?s).-.|."
 # Longest client length that the length index distinguishes; longer ones share a bucket.
 _LENGTH_CAP = 257
 # Length of the literal key the substring index joins on.
@@ -32,8 +32,18 @@ def pattern_tokens(pattern) -> Column:
     return F.regexp_extract_all(_col(pattern), F.lit(_TOKEN), 0)
 
 
-def _escape_class(inner: Column) -> Column:
-    return F.regexp_replace(inner, _CLASS_SPECIAL, r"\\$1")
+def _class_regex(inner: Column, negated: bool) -> Column:
+    """A class as a Java regex. A reversed range such as ``9-0`` holds no character."""
+    ranged = lambda x: F.length(x) == 3
+    items = F.filter(
+        F.regexp_extract_all(inner, F.lit(_CLASS_ITEM), 0), lambda x: ~ranged(x) | (F.substring(x, 1, 1) <= F.substring(x, 3, 1))
+    )
+    escaped = lambda c: F.when(c.rlike("^[\\x00-\\x7F&&[^0-9A-Za-z]]$"), F.concat(F.lit("\\"), c)).otherwise(c)
+    parts = F.transform(
+        items, lambda x: F.when(ranged(x), F.concat(escaped(F.substring(x, 1, 1)), F.lit("-"), escaped(F.substring(x, 3, 1)))).otherwise(escaped(x))
+    )
+    body = F.concat(F.lit("[^" if negated else "["), F.array_join(parts, ""), F.lit("]"))
+    return F.when(F.size(items) == 0, F.lit("." if negated else "(?!)")).otherwise(body)
 
 
 def _token_regex(x: Column) -> Column:
@@ -41,8 +51,8 @@ def _token_regex(x: Column) -> Column:
     return (
         F.when(x == "%", F.lit(".*"))
         .when(x == "_", F.lit("."))
-        .when((n > 3) & (F.substring(x, 1, 2) == "[^"), F.concat(F.lit("[^"), _escape_class(F.substring(x, 3, n - 3)), F.lit("]")))
-        .when(n > 2, F.concat(F.lit("["), _escape_class(F.substring(x, 2, n - 2)), F.lit("]")))
+        .when((n > 3) & (F.substring(x, 1, 2) == "[^"), _class_regex(F.substring(x, 3, n - 3), negated=True))
+        .when(n > 2, _class_regex(F.substring(x, 2, n - 2), negated=False))
         .when(x.rlike("^[0-9A-Za-z]$"), x)
         .when(x.rlike("^[\\x00-\\x7F]$"), F.concat(F.lit("\\"), x))
         .otherwise(x)
@@ -73,25 +83,27 @@ def _is_literal(x: Column) -> Column:
     return (F.length(x) == 1) & (x != "%") & (x != "_")
 
 
+def _pieces(text: Column) -> Column:
+    """All runs of ``_KEY_LEN`` characters of a text; a shorter text is one piece."""
+    size = F.least(F.length(text), F.lit(_KEY_LEN))
+    return F.transform(F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substring(text, i, size))
+
+
 def _index_keys(patterns: DataFrame) -> DataFrame:
-    """Per pattern: a literal text every admitted client contains, or its length range.
+    """Per pattern: the literal texts that every admitted client contains, and its length range.
 
-    ``key`` is the first ``_KEY_LEN`` characters of the pattern's longest literal run,
-    NULL when the pattern has no literal character at all. For those, ``min_len`` and
-    ``open_end`` (the pattern holds a ``%``) bound the admitted client lengths.
+    ``texts`` is empty when the pattern has no literal character. For those patterns,
+    ``min_len`` and ``open_end`` (the pattern holds a ``%``) bound the admitted client lengths.
     """
     tokens = pattern_tokens("client_pattern")
     runs = F.split(
         F.array_join(F.transform(tokens, lambda x: F.when(_is_literal(x), x).otherwise(F.lit(_SEP))), ""),
         _SEP,
     )
-    longest = F.try_element_at(
-        F.array_sort(F.filter(runs, lambda r: r != ""), lambda a, b: F.length(b) - F.length(a)), F.lit(1)
-    )
     return patterns.select(
         "client_pattern",
         pattern_regex("client_pattern").alias("pattern_regex"),
-        F.substring(longest, 1, _KEY_LEN).alias("key"),
+        F.filter(runs, lambda r: r != "").alias("texts"),
         F.size(F.filter(tokens, lambda x: x != "%")).alias("min_len"),
         F.exists(tokens, lambda x: x == "%").alias("open_end"),
     )
@@ -101,16 +113,13 @@ def client_pattern_pairs(patterns: DataFrame, clients: DataFrame) -> DataFrame:
     """Every (client_pattern, client) where the client matches the whole pattern.
 
     Inputs are distinct ``client_pattern`` and distinct ``client`` values. Rather than
-    testing every pair, candidates come from two equi-joins: patterns with a literal
-    run join clients on a substring of up to three characters that every match must
-    contain; patterns made only of wildcards and classes join clients on length. Each
-    candidate is then confirmed with the pattern's regex.
+    testing every pair, candidates come from two equi-joins. A pattern with literal text
+    joins clients on its rarest piece of up to three characters: the one that the fewest
+    clients contain. Patterns made only of wildcards and classes join clients on length.
+    Candidates must contain all of the pattern's literal texts before its regex is tried.
     """
     keyed = _index_keys(patterns)
-    with_key = keyed.where(F.col("key").isNotNull()).select(
-        "client_pattern", "pattern_regex", "key", F.length("key").alias("key_len")
-    )
-    keyless = keyed.where(F.col("key").isNull()).select(
+    keyless = keyed.where(F.size("texts") == 0).select(
         "client_pattern",
         "pattern_regex",
         F.explode(
@@ -122,21 +131,20 @@ def client_pattern_pairs(patterns: DataFrame, clients: DataFrame) -> DataFrame:
 
     c = clients.where(F.col("client").isNotNull())
     n = F.length("client")
-    grams = c.select(
-        "client",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda i: F.transform(
-                        F.filter(F.sequence(F.lit(1), F.lit(_KEY_LEN)), lambda k: i + k - 1 <= n),
-                        lambda k: F.struct(k.alias("key_len"), F.substring(F.col("client"), i, k).alias("key")),
-                    ),
-                )
-            )
-        ).alias("g"),
-    ).select("client", "g.key_len", "g.key").distinct()
-    by_key = with_key.join(grams, ["key_len", "key"]).select("client_pattern", "pattern_regex", "client")
+    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    short = lambda i: F.transform(F.sequence(F.lit(1), F.lit(_KEY_LEN)), lambda k: F.substring(F.col("client"), i, k))
+    grams = c.select("client", F.explode(F.array_distinct(F.flatten(F.transform(starts, short)))).alias("key")).where(F.col("key") != "")
+    held = grams.groupBy("key").agg(F.count(F.lit(1)).alias("clients"))
+    pieces = keyed.select("client_pattern", F.explode(F.flatten(F.transform("texts", _pieces))).alias("key")).distinct()
+    # A piece that no client contains has no count: its pattern matches nothing.
+    rarest = (
+        pieces.join(held, "key", "left").groupBy("client_pattern")
+        .agg(F.min(F.struct(F.coalesce("clients", F.lit(0)).alias("clients"), "key")).alias("best")).select("client_pattern", "best.key")
+    )
+    by_key = (
+        rarest.join(keyed.select("client_pattern", "pattern_regex", "texts"), "client_pattern").join(grams, "key")
+        .where(F.forall("texts", lambda t: F.contains(F.col("client"), t))).select("client_pattern", "pattern_regex", "client")
+    )
 
     lengths = c.select("client", F.least(n, F.lit(_LENGTH_CAP)).alias("len_key"))
     by_len = keyless.join(lengths, "len_key").select("client_pattern", "pattern_regex", "client")

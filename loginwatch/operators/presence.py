@@ -76,22 +76,25 @@ ATTACHED_COLUMNS = [
 def attach_presence(matched: DataFrame, presence: DataFrame) -> DataFrame:
     """One row per presence date the summary's logins span, or one row of NULLs.
 
-    A left join on the person plus a text range test on the Jalali date: the
-    decorrelated form of a per-row lookup, planned as a hash join on ``personnel_id``
-    with the date range as a residual condition. Presence is per person and date, so
-    each summary meets at most the dates of its own span.
+    Each distinct person and span is first dealt out to its dates and meets the presence of
+    that person on that date; the few matches are then joined back to the summaries.
     """
-    s = with_login_clock(matched).alias("s")
-    p = presence.select("personnel_id", "work_date", "in_sec", "out_sec").alias("p")
-    cond = (
-        (F.col("s.personnel_id") == F.col("p.personnel_id"))
-        & (F.col("p.work_date") >= F.col("s.start_jalali"))
-        & (F.col("p.work_date") <= F.col("s.finish_jalali"))
-    )
-    joined = s.join(p, cond, "left")
-    cols = [F.col(f"s.{c}") for c in ATTACHED_COLUMNS[:11]] + [F.col(f"p.{c}") for c in ATTACHED_COLUMNS[11:]]
-    extra = [F.col(f"s.{c}") for c in matched.columns if c not in ATTACHED_COLUMNS]
-    return joined.select(*cols, *extra)
+    s = with_login_clock(matched)
+    met = span_dates(s, SPAN).join(presence.select("personnel_id", "work_date", "in_sec", "out_sec"), ["personnel_id", "work_date"])
+    extra = [c for c in matched.columns if c not in ATTACHED_COLUMNS]
+    return s.join(met, SPAN, "left").select(*ATTACHED_COLUMNS, *extra)
+
+
+SPAN = ["personnel_id", "start_jalali", "finish_jalali"]
+
+
+def span_dates(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``keys`` of known persons' summaries, one row for each date (``work_date``)
+    from their first to their last login."""
+    days = F.sequence(F.to_date("start_ts"), F.to_date("finish_ts"))
+    spans = summaries.where(F.col("personnel_id").isNotNull() & (F.col("start_ts") <= F.col("finish_ts")))
+    dated = spans.select(*keys, F.explode(days).alias("day")).distinct()
+    return dated.select(*keys, jalali_date("day").alias("work_date"))
 
 
 def with_run_clock(df: DataFrame, end_col: str = "window_end") -> DataFrame:

@@ -19,7 +19,7 @@ from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans import detection, reports
 from loginwatch.plans.tables import FleetTables
-from loginwatch.session import new_work_dir
+from loginwatch.session import cut_lineage, new_work_dir
 from loginwatch.sources import readers, sinks
 from loginwatch.sources.readers import RECORD_KEY
 
@@ -422,6 +422,11 @@ def alert_first_occurrence(spark, base):
     return reports.alert_first_occurrence(replay_unexpected_admin_logins(spark, base))
 
 
+def _stream_path(t: FleetTables) -> str:
+    """The audit table as a pattern: a stream takes a pattern for a file and for a folder."""
+    return f"{t.audit_path[:-1]}[{t.audit_path[-1]}]"
+
+
 def stream_admin_logins(spark, base):
     """Runs the kept-login stream over the audit table to completion; returns the stored logins."""
     from loginwatch.streaming.logins import read_stored_kept_logins
@@ -431,13 +436,12 @@ def stream_admin_logins(spark, base):
     work = new_work_dir(spark, "stream_logins")
     q = start(
         spark,
-        base,
+        _stream_path(t),
         t.excluded_logins(),
         fleet_non_admins(t),
         f"{work}/kept",
         f"{work}/arrivals",
         f"{work}/checkpoint",
-        path_glob="audit_events.parquet",
     )
     q.awaitTermination()
     return read_stored_kept_logins(spark, f"{work}/kept").select(
@@ -455,13 +459,12 @@ def stream_unexpected_admin_logins(spark, base):
     work = new_work_dir(spark, "stream_alerts")
     q = start_logins(
         spark,
-        base,
+        _stream_path(t),
         t.excluded_logins(),
         fleet_non_admins(t),
         f"{work}/kept",
         f"{work}/arrivals",
         f"{work}/checkpoint_logins",
-        path_glob="audit_events.parquet",
     )
     q.awaitTermination()
     q = start_alerts(spark, f"{work}/arrivals", t.allow_list(), t.attendance(), f"{work}/alerts", f"{work}/checkpoint_alerts")
@@ -470,13 +473,22 @@ def stream_unexpected_admin_logins(spark, base):
 
 
 def stream_dropped_late_logins(spark, base):
-    """Kept logins the alert stream would drop as late, in arrival order."""
-    from loginwatch.streaming.alerts import dropped_late_logins
+    """Kept logins that the alert stream dropped as late, when it is run once for each week's arrivals."""
+    from loginwatch.streaming import alerts, logins
 
     t = _t(spark, base)
-    kept = whole_period_kept(t)
-    arrival = first_arrivals(t).select(*RECORD_KEY, "ingested_at")
-    return dropped_late_logins(kept.join(arrival, RECORD_KEY))
+    work = new_work_dir(spark, "stream_dropped")
+    arrived = whole_period_kept(t).join(first_arrivals(t).select(*RECORD_KEY, "ingested_at"), RECORD_KEY)
+    arrived = cut_lineage(arrived.withColumns({"login_date": F.to_date("login_time"), "week": F.date_trunc("week", "ingested_at")}))
+    weeks = sorted(r["week"] for r in arrived.select("week").distinct().collect() if r["week"] is not None)
+    for number, week in enumerate(weeks):
+        rows = arrived.where(F.col("week") == F.lit(week)).select(*logins.ARRIVALS.fieldNames())
+        rows.write.parquet(f"{work}/arrivals/batch={number}")
+        alerts.stream_unexpected_admin_logins(
+            spark, f"{work}/arrivals", t.allow_list(), t.attendance(), f"{work}/alerts", f"{work}/checkpoint", summaries_path=f"{work}/summaries"
+        ).awaitTermination()
+    given = readers.read_table_or_empty(spark, f"{work}/arrivals", logins.ARRIVALS)
+    return alerts.dropped_late_logins(given, readers.read_table_or_empty(spark, f"{work}/summaries", alerts.SUMMARIES))
 
 
 # --- reports ---------------------------------------------------------------------------------

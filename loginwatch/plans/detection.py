@@ -147,17 +147,9 @@ def attach_visible_presence(summaries: DataFrame, allow_list: DataFrame, attenda
     """
     matched = cut_lineage(presence.with_login_clock(detect.match_allow_list(summaries, allow_list)))
     span_keys = ["personnel_id", "window_end", "start_jalali", "finish_jalali"]
-    keys = matched.where(F.col("personnel_id").isNotNull()).select(*span_keys).distinct()
-    keys = cut_lineage(presence.with_run_clock(keys, "window_end")).alias("k")
-    punches = presence.punch_time(attendance).alias("p")
-    cond = (
-        (F.col("k.personnel_id") == F.col("p.personnel_id"))
-        & (F.col("p.work_date") >= F.col("k.start_jalali"))
-        & (F.col("p.work_date") <= F.col("k.finish_jalali"))
-    )
-    seen = keys.join(punches, cond).select(
-        *[F.col(f"k.{c}") for c in span_keys + ["end_jalali", "end_sec"]], "p.work_date", "p.minute_of_day", "p.punch_sec"
-    )
+    keys = cut_lineage(presence.with_run_clock(presence.span_dates(matched, span_keys), "window_end"))
+    punches = presence.punch_time(attendance)
+    seen = keys.join(punches, ["personnel_id", "work_date"])
     daily = presence.visible_punches(seen).groupBy(*span_keys, "end_sec", "work_date").agg(
         F.min("punch_sec").cast("int").alias("in_sec"), F.max("punch_sec").cast("int").alias("out_sec")
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,9 +19,14 @@ def with_event_date_and_usable(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"event_date": F.to_date("time_created"), "usable": usable})
 
 
-def export_batch_id(source: str) -> str:
-    """A stable id for one export: the same export always lands as the same batch."""
-    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+def export_batch_id(export: DataFrame) -> str:
+    """A stable id for one export, made from its files' paths, sizes and times.
+
+    The same files always land as the same batch, and a new export at the same path is a new one.
+    """
+    file = F.concat_ws("|", "_metadata.file_path", F.col("_metadata.file_size"), F.col("_metadata.file_modification_time"))
+    listed = export.select(file.alias("file")).distinct().agg(F.sha1(F.concat_ws("\n", F.array_sort(F.collect_list("file")))).alias("id"))
+    return listed.first()["id"][:16]
 
 
 def ingest_audit_events(
@@ -37,13 +40,13 @@ def ingest_audit_events(
     part-way, replaces exactly those partitions with the same rows; a later export that
     repeats old records adds nothing for them. Records the detection cannot use
     (another log, event or provider, or no message) also go to the quarantine table.
-    Returns the stored event table.
+    Exports that don't come as files need a ``batch`` id. Returns the stored event table.
     """
-    batch = batch or export_batch_id(source)
     raw = read_table(spark, source, schemas.AUDIT_EVENTS, fmt)
+    batch = batch or export_batch_id(raw)
     rows = with_event_date_and_usable(raw)
     append_new_rows(rows, table_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY, batch)
-    stored = read_batched_table(spark, table_path, schemas.INGESTED_EVENTS)
+    stored = read_batched_table(spark, table_path, schemas.INGESTED_EVENTS, batch)
     append_new_rows(stored.where(~F.col("usable")), quarantine_path, schemas.INGESTED_EVENTS, "event_date", RECORD_KEY, batch)
     return read_batched_table(spark, table_path, schemas.INGESTED_EVENTS)
 

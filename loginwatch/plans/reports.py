@@ -26,15 +26,14 @@ from loginwatch.sources.readers import RECORD_KEY
 def duplicate_audit_events(raw: DataFrame) -> DataFrame:
     """Records the export delivered more than once, and whether the copies agree.
 
-    Duplicate keys are found with a narrow count on the key columns; only the rows of
-    those keys are then compared column by column.
+    One pass: copies are counted, and a digest of every column tells whether they differ, so
+    no message is shuffled.
     """
-    dup = raw.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    rows = raw.join(dup.select(*RECORD_KEY), RECORD_KEY, "left_semi")
-    variants = rows.groupBy(*RECORD_KEY).agg(F.count_distinct(F.struct(*raw.columns)).alias("variants"))
-    return dup.join(variants, RECORD_KEY).select(
-        *RECORD_KEY, "copies", (F.col("variants") == 1).alias("identical")
+    digest = F.unhex(F.md5(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in raw.columns)))))
+    counted = raw.select(*RECORD_KEY, digest.alias("digest")).groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), (F.min("digest") == F.max("digest")).alias("identical")
     )
+    return counted.where(F.col("copies") > 1).select(*RECORD_KEY, "copies", "identical")
 
 
 def late_audit_events(records: DataFrame, length: int = 5, slide: int = 4) -> DataFrame:
@@ -161,6 +160,7 @@ def usual_hours_outliers(
     without history are scored against a uniform profile and flagged by instance.
     """
     t = ntz(as_of)
+    kept = cut_lineage(kept)  # read four times below, parsed once
     history = kept.where(F.col("login_time") < t)
     recent = kept.where(F.col("login_time") >= t)
 

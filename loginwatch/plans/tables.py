@@ -19,6 +19,8 @@ class FleetTables:
 
     spark: SparkSession
     base: str
+    # A landed event table (see ``plans.ingest``) to read instead of the raw export.
+    landed_events: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}.parquet"
@@ -35,6 +37,8 @@ class FleetTables:
         return readers.read_audit_events(self.spark, self.audit_path, **kwargs)
 
     def audit_scan(self, **kwargs) -> DataFrame:
+        if self.landed_events:
+            return readers.scan_audit_events(self.spark, self.landed_events, dated=True, **kwargs)
         return readers.scan_audit_events(self.spark, self.audit_path, **kwargs)
 
     def raw_audit_events(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Everything the job stores for itself (materialised intermediate tables, scratch copies
 before an in-place rewrite) goes under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder is shared by all executors, so a lost executor
-never takes a needed file with it. Only when a session has no such setting (a bare
-local session) does the job pick one, under the session's warehouse folder.
+never takes a needed file with it. Only a local session may leave it unset; the job then
+picks a folder under the session's warehouse.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sinks replace only the partitions a run touches (one instance, one run, one date).
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Materialised intermediate tables go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -29,6 +31,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_loginwatch_checkpoints"
@@ -52,18 +56,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the session has cores.
-
-    An export written as one large file with one row group is read by one task, and
-    every per-row step fused after the scan (the message parsing) would run on one core.
-    Such a scan is repartitioned round-robin over all cores and materialised in the
-    shared checkpoint folder: with a plain repartition, Catalyst would push the parsing
-    filters below it, back into the single scan task. A scan of a large table is
-    already split into many more tasks than cores, and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return cut_lineage(df.repartition(cores))
-    return df

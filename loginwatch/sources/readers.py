@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from loginwatch import schemas
-from loginwatch.functions.calendar import ntz
-from loginwatch.session import spread_thin_scan
+from loginwatch.functions.calendar import ntz, to_datetime
 
 AUDIT_EVENT_CODE = 33205
 AUDIT_LOG = "Application"
@@ -53,7 +52,7 @@ def audit_record_filter(log_name: str = AUDIT_LOG, event_code: int = AUDIT_EVENT
     return cond & prov
 
 
-def filtered_audit_scan(
+def scan_audit_events(
     spark: SparkSession,
     path: str,
     time_from=None,
@@ -62,26 +61,25 @@ def filtered_audit_scan(
     event_code: int = AUDIT_EVENT_CODE,
     providers=None,
     fmt: str = "parquet",
+    dated: bool = False,
 ) -> DataFrame:
-    """The audit scan with record and time filters, all pushed into the file scan.
+    """Audit records of the login audit, copies not yet collapsed.
 
-    ``time_from`` (inclusive) and ``time_to`` (exclusive) bound ``time_created``.
+    ``time_from`` (inclusive) and ``time_to`` (exclusive) bound ``time_created``; they and
+    the record filters are pushed into the file scan. ``dated`` tells that ``path`` is a landed
+    event table, partitioned by ``event_date``: then only the folders of those dates are read.
     """
-    df = read_table(spark, path, schemas.AUDIT_EVENTS, fmt).where(audit_record_filter(log_name, event_code, providers))
+    schema = schemas.INGESTED_EVENTS if dated else schemas.AUDIT_EVENTS
+    df = read_table(spark, path, schema, fmt).where(audit_record_filter(log_name, event_code, providers))
+    if dated and time_from is not None:
+        df = df.where(F.col("event_date") >= F.lit(to_datetime(time_from).date()))
+    if dated and time_to is not None:
+        df = df.where(F.col("event_date") <= F.lit(to_datetime(time_to).date()))
     if time_from is not None:
         df = df.where(F.col("time_created") >= ntz(time_from))
     if time_to is not None:
         df = df.where(F.col("time_created") < ntz(time_to))
-    return df
-
-
-def scan_audit_events(spark: SparkSession, path: str, **kwargs) -> DataFrame:
-    """Audit records of the login audit, copies not yet collapsed.
-
-    Takes the arguments of :func:`filtered_audit_scan`; a scan too thin to use every
-    core is spread first.
-    """
-    return spread_thin_scan(filtered_audit_scan(spark, path, **kwargs))
+    return df.select(*schemas.AUDIT_EVENTS.fieldNames())
 
 
 def read_audit_events(spark: SparkSession, path: str, **kwargs) -> DataFrame:
@@ -146,6 +144,11 @@ def read_attendance(spark: SparkSession, path: str, first_date=None, last_date=N
     return df
 
 
+def is_purge_marker():
+    """A row that only tells that its batch was purged."""
+    return F.col("id").isNull() & F.col("login_time").isNull() & F.col("login").isNull()
+
+
 def read_logon_records(spark: SparkSession, path: str, instances=None) -> DataFrame:
     """Staged administrator logins; a staging table not created yet gives no rows.
 
@@ -153,7 +156,7 @@ def read_logon_records(spark: SparkSession, path: str, instances=None) -> DataFr
     restricts the rows; on a table partitioned by instance a list prunes whole
     partitions, and a DataFrame becomes a semi-join.
     """
-    df = read_table_or_empty(spark, path, schemas.LOGON_RECORDS)
+    df = read_table_or_empty(spark, path, schemas.LOGON_RECORDS).where(~is_purge_marker())
     if isinstance(instances, DataFrame):
         df = df.join(instances.select("instance").distinct(), "instance", "left_semi")
     elif instances is not None:

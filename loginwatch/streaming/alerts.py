@@ -5,28 +5,34 @@ so that windows end on the 4-minute grid from midnight). A watermark one minute
 the latest login time closes windows: in append mode each window's summaries are
 emitted once, when it closes, and logins reaching an already closed window are dropped
 by Spark. Closed windows then get the batch job's allow-list and presence checks inside
-``foreachBatch``, and their alerts replace any earlier attempt of the same windows.
+``foreachBatch``. Summaries and alerts are stored by date and micro-batch, so a batch that
+is repeated after a failure replaces its own rows only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from loginwatch import schemas
-from loginwatch.functions.calendar import epoch_micros, from_epoch_micros, from_instant, to_instant
-from loginwatch.operators.windows import MICROS_PER_MINUTE, lookback_windows
+from loginwatch.functions.calendar import from_instant, ntz, to_instant
+from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans.detection import window_alerts
 from loginwatch.session import cut_lineage
 from loginwatch.sources.readers import read_table_or_empty
-from loginwatch.sources.sinks import replace_windows
+from loginwatch.sources.sinks import overwrite_partitions
 from loginwatch.streaming.logins import ARRIVALS
 
 WINDOW_ALERTS = StructType(
     [StructField("window_end", TimestampNTZType(), True)]
     + schemas.ALERTS.fields
-    + [StructField("window_date", DateType(), True)]
+    + [StructField("window_date", DateType(), True), StructField("batch", LongType(), True)]
+)
+SUMMARIES = StructType(
+    [StructField("window_end", TimestampNTZType(), True)]
+    + [StructField(c, StringType(), True) for c in ("instance", "login", "client")]
+    + [StructField("attempts", LongType(), True), StructField("window_date", DateType(), True), StructField("batch", LongType(), True)]
 )
 WINDOW_ALERT_COLUMNS = ["window_end"] + schemas.ALERT_COLUMNS
 
@@ -45,8 +51,10 @@ def closed_window_summaries(kept_stream: DataFrame, delay: str = "1 minute", len
     )
 
 
-def store_window_alerts(summaries: DataFrame, allow_list: DataFrame, attendance: DataFrame, alerts_path: str) -> None:
-    """Alerts of the windows one micro-batch closed, stored in place of earlier attempts.
+def store_window_alerts(
+    summaries: DataFrame, batch_id: int, allow_list: DataFrame, attendance: DataFrame, alerts_path: str, summaries_path: str | None = None
+) -> None:
+    """Stores alerts, and on request summaries, of the windows that one micro-batch closed.
 
     The batch's summaries are materialised first: the checks read them more than once,
     and each read of the raw batch would run the stateful aggregation again.
@@ -56,8 +64,11 @@ def store_window_alerts(summaries: DataFrame, allow_list: DataFrame, attendance:
             from_instant(F.col("w.end")).alias("window_end"), "instance", "login", "client", "start_ts", "finish_ts", "attempts"
         )
     )
-    alerts = window_alerts(stats, allow_list, attendance).withColumn("window_date", F.to_date("window_end"))
-    replace_windows(alerts, alerts_path, WINDOW_ALERTS, "window_date", "window_end")
+    dated = lambda rows: rows.withColumns({"window_date": F.to_date("window_end"), "batch": F.lit(batch_id).cast("long")})
+    if summaries_path:
+        overwrite_partitions(dated(stats).select(*SUMMARIES.fieldNames()), summaries_path, ["window_date", "batch"])
+    alerts = window_alerts(stats, allow_list, attendance)
+    overwrite_partitions(dated(alerts).select(*WINDOW_ALERTS.fieldNames()), alerts_path, ["window_date", "batch"])
 
 
 def stream_unexpected_admin_logins(
@@ -70,14 +81,19 @@ def stream_unexpected_admin_logins(
     delay: str = "1 minute",
     available_now: bool = True,
     processing_time: str | None = None,
+    summaries_path: str | None = None,
 ):
-    """Starts the alert stream over the kept-login arrivals feed; returns the query."""
+    """Starts the alert stream over the kept-login arrivals feed; returns the query.
+
+    With ``summaries_path``, it also stores what each closed window counted, for
+    :func:`dropped_late_logins`.
+    """
     kept = spark.readStream.schema(ARRIVALS).parquet(arrivals_path)
     summaries = closed_window_summaries(kept, delay)
     writer = (
         summaries.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, _id: store_window_alerts(df, allow_list, attendance, alerts_path))
+        .foreachBatch(lambda df, batch_id: store_window_alerts(df, batch_id, allow_list, attendance, alerts_path, summaries_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -86,40 +102,21 @@ def stream_unexpected_admin_logins(
     return writer.start()
 
 
-def dropped_late_logins(arrived: DataFrame, delay_minutes: int = 1, length: int = 5, slide: int = 4) -> DataFrame:
-    """Kept logins whose run windows had closed by the time they reached the stream.
+def dropped_late_logins(arrivals: DataFrame, summaries: DataFrame, length: int = 5, slide: int = 4) -> DataFrame:
+    """Logins that the alert stream dropped because their run window had closed.
 
-    ``arrived`` holds kept logins with their arrival time ``ingested_at``. The report
-    models the alert stream triggered once a minute: rows arriving in the same minute
-    form one micro-batch, and a batch's watermark is the greatest login time of all
-    earlier batches minus the delay. A (login, window) pair is dropped when the window
-    ended at or before that watermark. The running maximum is taken over one row per
-    arrival minute, so its size follows the length of the period, not the data volume.
+    ``arrivals`` is what the stream was given, ``summaries`` what its closed windows counted
+    (both as stored by the streams). Up to the last closed window, whatever arrived and was not
+    counted was dropped.
     """
-    minute = F.floor(epoch_micros("ingested_at") / MICROS_PER_MINUTE)
-    with_minute = arrived.withColumn("arrival_minute", minute)
-    per_minute = with_minute.groupBy("arrival_minute").agg(F.max("login_time").alias("max_login"))
-    running = per_minute.withColumn(
-        "seen_before",
-        F.max("max_login").over(Window.orderBy("arrival_minute").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(
-        "arrival_minute",
-        from_epoch_micros(epoch_micros("seen_before") - delay_minutes * MICROS_PER_MINUTE).alias("watermark"),
-    )
-    windows = lookback_windows(with_minute, length, slide)
+    keys = ["window_end", "instance", "login", "client"]
+    arrived = lookback_windows(arrivals, length, slide).groupBy(*keys).agg(F.count(F.lit(1)).alias("arrived"), F.max("login_time").alias("last_login"))
+    counted = summaries.groupBy(*keys).agg(F.sum("attempts").alias("counted"))
+    last = summaries.agg(F.max("window_end")).first()[0]
+    closed = F.lit(False) if last is None else F.col("window_end") <= ntz(last)
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    missing = F.col("arrived") - F.coalesce(F.col("counted"), F.lit(0))
     return (
-        windows.join(running, "arrival_minute")
-        .where(F.col("window_end") <= F.col("watermark"))
-        .select(
-            "machine_name",
-            "log_name",
-            "record_id",
-            "instance",
-            "login",
-            "client",
-            "login_time",
-            F.col("ingested_at").alias("arrived_at"),
-            "window_end",
-            "watermark",
-        )
+        arrived.where(closed).alias("a").join(counted.alias("c"), same, "left")
+        .where(missing > 0).select(*(f"a.{k}" for k in keys), "last_login", "arrived", missing.alias("dropped"))
     )

@@ -1,8 +1,8 @@
 """Kept logins as a Structured Streaming job that survives restarts.
 
 New audit files are read as a stream with the record filters pushed into the scan. Each
-micro-batch then goes through ``foreachBatch``, where it is a plain DataFrame: a thin
-batch is spread over all cores, parsed and filtered with the same operators as the
+micro-batch then goes through ``foreachBatch``, where it is a plain DataFrame: parsed and
+filtered with the same operators as the
 batch job (service-account and non-admin anti-joins against the static tables), and
 
 * the kept rows whose record the stored table does not hold yet are appended to it,
@@ -27,9 +27,9 @@ from pyspark.sql.utils import AnalysisException
 from loginwatch import schemas
 from loginwatch.operators import events
 from loginwatch.plans.detection import kept_logins
-from loginwatch.session import cut_lineage, spread_thin_scan
+from loginwatch.session import cut_lineage
 from loginwatch.sources.readers import RECORD_KEY, audit_record_filter, read_table_or_empty
-from loginwatch.sources.sinks import overwrite_partitions
+from loginwatch.sources.sinks import in_partitions_of, overwrite_partitions
 
 STORED_KEPT = StructType(
     schemas.KEPT_LOGINS.fields + [StructField("login_date", DateType(), True), StructField("batch", LongType(), True)]
@@ -54,13 +54,8 @@ def store_kept_batch(batch: DataFrame, batch_id: int, store_path: str, arrivals_
     spark = batch.sparkSession
     rows = events.collapse_copies(batch).withColumn("login_date", F.to_date("login_time"))
     rows = cut_lineage(rows.select(*ARRIVALS.fieldNames()))
-    touched = rows.select("login_date").distinct()
-    held = (
-        read_table_or_empty(spark, store_path, STORED_KEPT)
-        .where(F.col("batch") != batch_id)
-        .join(touched, "login_date", "left_semi")
-        .select(*RECORD_KEY)
-    )
+    others = read_table_or_empty(spark, store_path, STORED_KEPT).where(F.col("batch") != batch_id)
+    held = in_partitions_of(others, rows, "login_date").select(*RECORD_KEY)
     new = cut_lineage(rows.join(held, RECORD_KEY, "left_anti"))
 
     folder = f"{arrivals_path.rstrip('/')}/batch={batch_id}"
@@ -76,13 +71,13 @@ def kept_login_stream(
     audit_dir: str,
     excluded: DataFrame,
     non_admins: DataFrame,
-    path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The streaming DataFrame of login-audit records (copies not yet collapsed)."""
+    """The streaming DataFrame of login-audit records (copies not yet collapsed).
+
+    ``audit_dir`` is a folder of audit files, or a glob pattern.
+    """
     reader = spark.readStream.schema(schemas.AUDIT_EVENTS)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(audit_dir).where(audit_record_filter())
@@ -90,7 +85,7 @@ def kept_login_stream(
 
 def kept_batch(records: DataFrame, excluded: DataFrame, non_admins: DataFrame) -> DataFrame:
     """Kept logins of one micro-batch of audit records."""
-    return kept_logins(events.login_rows(spread_thin_scan(records)), excluded, non_admins)
+    return kept_logins(events.login_rows(records), excluded, non_admins)
 
 
 def stream_admin_logins(
@@ -101,7 +96,6 @@ def stream_admin_logins(
     store_path: str,
     arrivals_path: str,
     checkpoint_path: str,
-    path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -112,7 +106,7 @@ def stream_admin_logins(
     otherwise ``processing_time`` sets the trigger interval of a continuous run.
     Progress is saved under ``checkpoint_path``; a restart resumes from it.
     """
-    stream = kept_login_stream(spark, audit_dir, excluded, non_admins, path_glob, max_files_per_trigger)
+    stream = kept_login_stream(spark, audit_dir, excluded, non_admins, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
         lambda df, batch_id: store_kept_batch(kept_batch(df, excluded, non_admins), batch_id, store_path, arrivals_path)
     )

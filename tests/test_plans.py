@@ -39,7 +39,6 @@ READ_ONLY = [
     "window_admin_login_counts",
     "replay_unexpected_admin_logins",
     "alert_counts_per_instance_day",
-    "stream_dropped_late_logins",
     "admin_logins_per_day",
     "first_seen_admin_clients",
     "top_admin_clients",
