@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,22 +95,27 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _nearest(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each member of a bucket, its nearest members of other groups."""
-    for at in range(0, len(ids), 64):
-        rows = slice(at, at + 64)
+def _nearest(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """For members of a bucket, their nearest members of other groups.
+
+    Members of the largest group name none: whoever is near to them is in another group and
+    names them.
+    """
+    names, sizes = np.unique(groups, return_counts=True)
+    naming = np.flatnonzero(groups != names[sizes.argmax()])
+    for at in range(0, len(naming), 64):
+        rows = naming[at : at + 64]
         same = (sketches[rows, None, :] == sketches[None, :, :]).sum(axis=2)
         same[groups[rows, None] == groups[None, :]] = 0
-        k = min(NEIGHBOURS, len(ids) - 1)
-        best = np.argpartition(-same, k - 1, axis=1)[:, :k] if k < len(ids) - 1 else np.argsort(-same, axis=1)[:, :k]
-        for i, near in enumerate(best):
-            for j in near:
-                if same[i, j] >= LEAST_MATCHES:
-                    yield min(ids[at + i], ids[j]), max(ids[at + i], ids[j])
+        best = np.argsort(-same, axis=1, kind="stable")[:, :most]
+        for i, near in zip(rows, best, strict=True):
+            for j, matches in zip(near, same[np.searchsorted(rows, i), near], strict=True):
+                if matches >= LEAST_MATCHES:
+                    yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
 
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs to verify, from rows that are sorted by bucket."""
+def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to verify, from rows that are sorted by bucket; ``most`` for each member."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     rest = None
     for batch in _with_end(batches):
@@ -127,7 +133,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [0, *(c for c in cuts.tolist() if c <= whole), *([whole] if batch is None else [])]
         for a, b in zip(edges, edges[1:], strict=False):
             if b - a > 1 and (groups[a:b] != groups[a]).any():
-                pairs.update(_nearest(ids[a:b], groups[a:b], sketches[a:b]))
+                pairs.update(_nearest(ids[a:b], groups[a:b], sketches[a:b], most))
         rest = rest.slice(whole)
         if pairs:
             a, b = zip(*pairs, strict=True)
@@ -231,12 +237,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     round_no = 0
     while True:
         round_no += 1
+        # One neighbour each joins most groups; later rounds look at more.
+        most = min(NEIGHBOURS, 1 << (round_no - 1))
         parts = F.ceil(F.col("n") / BUCKET)
         named = (
             members.join(groups, "id")
             .select("bucket", F.pmod(F.xxhash64("id", F.lit(round_no)), parts).alias("block"), "id", "group", "sketch")
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
-            .mapInArrow(_propose, "a bigint, b bigint").distinct()
+            .mapInArrow(partial(_propose, most), "a bigint, b bigint").distinct()
         )
         named = cut_lineage(named if tested is None else named.join(tested, ["a", "b"], "left_anti"))
         tested = named if tested is None else tested.unionByName(named)
@@ -245,7 +253,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint")
         )
         if links.isEmpty():
-            break
+            if most == NEIGHBOURS:
+                break
+            continue
         groups = _join_groups(groups, links)
     named_by = (
         nodes.select("id", "set_key", "least").join(groups.select("id", "group"), "id", "left")
