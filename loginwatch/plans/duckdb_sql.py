@@ -1,9 +1,9 @@
 """The catalogue's results restated as DuckDB SQL, for checking the Spark plans.
 
 Each ``*_SQL`` constant is one SELECT over views named like the tables
-(``audit_events``, ``principals``, ...), written as plain SQL of the Spark code from
-the rules the job implements. The test suite runs both and compares the rows. The
-shared pieces are common table expressions, composed in dependency order.
+(``audit_events``, ``principals``, ...). The message and client patterns are the same as in the
+Spark code; everything around them is stated in SQL. The test suite runs both and compares
+the rows. The shared pieces are common table expressions, composed in dependency order.
 """
 
 from __future__ import annotations
