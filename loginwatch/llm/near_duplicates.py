@@ -13,17 +13,21 @@ is kept.
 3. Within a bucket, signatures are compared, and each set names its nearest neighbours
    among the sets that are not yet in its group. No list of all pairs is ever made.
 4. Named pairs are verified on their whole texts, verified links join groups, and 3 and 4
-   repeat until no link between two groups is found. A pair at the threshold shares no
-   bucket with a chance of under one in 100,000.
+   repeat until no link between two groups is found.
+5. At last, whatever pairs of different groups a bucket still holds are compared, and all
+   that look similar are verified. So no link depends on who was named before. A pair at the
+   threshold shares no bucket with a chance of under one in 100,000.
 
 Copies with equal shingle sets are one node from the start, so a large group of copies
-costs one signature comparison. Buckets larger than ``BUCKET`` are compared in blocks that
-are dealt anew in each round.
+costs one signature comparison. Buckets larger than ``BUCKET`` are compared in blocks: while
+groups still grow, in one set of blocks that is dealt anew each time, and at last in as many
+as it takes for any two members of different groups to meet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -95,8 +99,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _nearest(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """For members of a bucket, their nearest members of other groups.
+def _nearest(groups: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of members of a bucket, and of their ``most`` nearest members of other groups.
 
     Members of the largest group name none: whoever is near to them is in another group and
     names them.
@@ -108,10 +112,8 @@ def _nearest(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, most: in
         same = (sketches[rows, None, :] == sketches[None, :, :]).sum(axis=2)
         same[groups[rows, None] == groups[None, :]] = 0
         best = np.argsort(-same, axis=1, kind="stable")[:, :most]
-        for i, near in zip(rows, best, strict=True):
-            for j, matches in zip(near, same[np.searchsorted(rows, i), near], strict=True):
-                if matches >= LEAST_MATCHES:
-                    yield min(ids[i], ids[j]), max(ids[i], ids[j])
+        row, rank = np.nonzero(np.take_along_axis(same, best, axis=1) >= LEAST_MATCHES)
+        yield rows[row], best[row, rank]
 
 
 def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,15 +131,42 @@ def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         whole = rest.num_rows if batch is None else (int(cuts[-1]) if len(cuts) else 0)
         ids, groups = rest.column("id").to_numpy(), rest.column("group").to_numpy()
         sketches = np.frombuffer(b"".join(rest.column("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-        pairs = set()
+        pairs = [np.zeros((2, 0), np.int64)]
         edges = [0, *(c for c in cuts.tolist() if c <= whole), *([whole] if batch is None else [])]
         for a, b in zip(edges, edges[1:], strict=False):
             if b - a > 1 and (groups[a:b] != groups[a]).any():
-                pairs.update(_nearest(ids[a:b], groups[a:b], sketches[a:b], most))
+                pairs += [np.sort([ids[a:b][x], ids[a:b][y]], axis=0) for x, y in _nearest(groups[a:b], sketches[a:b], most)]
         rest = rest.slice(whole)
-        if pairs:
-            a, b = zip(*pairs, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+        named = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        if named.size:
+            yield pa.RecordBatch.from_arrays([pa.array(named[0]), pa.array(named[1])], schema=schema)
+
+
+def _one_block_each(rows: DataFrame, round_no: int) -> DataFrame:
+    """Deals the members of each bucket to blocks of about ``BUCKET``."""
+    return rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(round_no)), F.ceil(F.col("n") / BUCKET)))
+
+
+def _blocks_for_all_pairs(rows: DataFrame) -> DataFrame:
+    """Deals the members of each bucket so that any two of different groups share a block.
+
+    Of two such members, one is outside the bucket's largest group. These others are cut into
+    parts, and so is the whole bucket; there is a block for each pair of an others' part and
+    a bucket's part. A bucket that has become one group has no others and needs no block.
+    """
+    large = rows.where(F.col("n") > BUCKET).groupBy("bucket", "group").agg(F.count("*").alias("held"))
+    largest = large.groupBy("bucket").agg(F.max_by("group", F.struct("held", "group")).alias("largest"), F.max("held").alias("held"))
+    parts = F.ceil(F.col("n") / BUCKET)
+    # Small buckets are one block.
+    other_parts = F.ceil((F.col("n") - F.coalesce("held", F.col("n") - 1)) / BUCKET)
+    part, other_part = F.pmod(F.xxhash64("id"), F.col("parts")), F.pmod(F.xxhash64("id", F.lit(1)), F.col("other_parts"))
+    upto = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+    as_any = F.transform(upto("other_parts"), lambda i: i * F.col("parts") + part)
+    as_other = F.transform(upto("parts"), lambda i: other_part * F.col("parts") + i)
+    return (
+        rows.join(largest, "bucket", "left").withColumns({"parts": parts, "other_parts": other_parts}).where("other_parts > 0")
+        .withColumn("block", F.explode(F.when(F.col("group") != F.col("largest"), F.array_union(as_any, as_other)).otherwise(as_any)))
+    )
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -234,15 +263,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("id").agg(F.first("text").alias("text"))
     )
     tested = None
-    round_no = 0
+    round_no, last = 0, False
     while True:
         round_no += 1
-        # One neighbour each joins most groups; later rounds look at more.
-        most = min(NEIGHBOURS, 1 << (round_no - 1))
-        parts = F.ceil(F.col("n") / BUCKET)
+        rows = members.join(groups, "id")
+        # One neighbour each joins most groups; later rounds look at more, and the last at all.
+        most = sys.maxsize if last else min(NEIGHBOURS, 1 << (round_no - 1))
+        dealt = _blocks_for_all_pairs(rows) if last else _one_block_each(rows, round_no)
         named = (
-            members.join(groups, "id")
-            .select("bucket", F.pmod(F.xxhash64("id", F.lit(round_no)), parts).alias("block"), "id", "group", "sketch")
+            dealt.select("bucket", "block", "id", "group", "sketch")
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
             .mapInArrow(partial(_propose, most), "a bigint, b bigint").distinct()
         )
@@ -252,11 +281,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             named.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint")
         )
-        if links.isEmpty():
-            if most == NEIGHBOURS:
-                break
-            continue
-        groups = _join_groups(groups, links)
+        joined = not links.isEmpty()
+        if joined:
+            groups = _join_groups(groups, links)
+        if last:
+            break
+        last = not joined
     named_by = (
         nodes.select("id", "set_key", "least").join(groups.select("id", "group"), "id", "left")
         .select("set_key", "least", F.coalesce("group", "id").alias("group"))

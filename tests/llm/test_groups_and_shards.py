@@ -40,6 +40,36 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert Counter(map(tuple, got.collect())) == Counter(plain_groups(docs))
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    """Blocks of four members, one neighbour named: the last comparison has to find the rest."""
+    monkeypatch.setattr(near_duplicates, "BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 1)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(90):
+        copy = list(base)
+        for _ in range(rng.randrange(1, 7)):
+            copy[rng.randrange(150)] = f"x{i}"
+        docs.append((i, " ".join(copy)))
+    rows = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = near_duplicates.near_duplicate_groups(rows).drop("text_key")
+    assert Counter(map(tuple, got.collect())) == Counter(plain_groups(docs))
+
+
+def test_any_two_groups_of_a_bucket_share_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET", 4)
+    members = [(1, i, 0 if i < 20 else i) for i in range(31)] + [(2, i, i) for i in range(3)] + [(3, i, 7) for i in range(9)]
+    sizes = Counter(bucket for bucket, _, _ in members)
+    rows = spark.createDataFrame([(*m, sizes[m[0]]) for m in members], "bucket bigint, id bigint, group bigint, n bigint")
+    blocks = defaultdict(set)
+    for r in near_duplicates._blocks_for_all_pairs(rows).collect():
+        blocks[r["bucket"], r["block"]].add((r["id"], r["group"]))
+    met = {(bucket, a, b) for (bucket, _), held in blocks.items() for a, _ in held for b, _ in held}
+    assert all((x[0], x[1], y[1]) in met for x in members for y in members if x[0] == y[0] and x[2] != y[2])
+    assert not any(bucket == 3 for bucket, _ in blocks)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(2, text, "b"), (1, text + " end", "a"), (1, text + " end", "a"), (3, "other", "c"), (4, None, "d"), (5, None, "e")]
