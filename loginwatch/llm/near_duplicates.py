@@ -14,9 +14,10 @@ is kept.
    among the sets that are not yet in its group. No list of all pairs is ever made.
 4. Named pairs are verified on their whole texts, verified links join groups, and 3 and 4
    repeat until no link between two groups is found.
-5. At last, whatever pairs of different groups a bucket still holds are compared, and all
-   that look similar are verified. So no link depends on who was named before. A pair at the
-   threshold shares no bucket with a chance of under one in 100,000.
+5. At last, members of a bucket that look similar to any member of another group are brought
+   together with their texts, and each is compared with all others. Only links leave the task.
+   So no link depends on who was named before. A pair at the threshold shares no bucket with
+   a chance of under one in 100,000.
 
 Copies with equal shingle sets are one node from the start, so a large group of copies
 costs one signature comparison. Buckets larger than ``BUCKET`` are compared in blocks: while
@@ -27,7 +28,6 @@ as it takes for any two members of different groups to meet.
 from __future__ import annotations
 
 import hashlib
-import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm.rows import without
+from loginwatch.llm.rows import stored, without
 from loginwatch.llm.words import SPACED, blocks, find_words, gram_hashes, mix
 from loginwatch.session import cut_lineage
 
@@ -116,9 +116,16 @@ def _nearest(groups: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tu
         yield rows[row], best[row, rank]
 
 
-def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs to verify, from rows that are sorted by bucket; ``most`` for each member."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Rows sorted by bucket and block, cut between blocks, and where each block lies in them.
+
+    Blocks of a single group are left out: nothing in them is to be compared.
+    """
     rest = None
     for batch in _with_end(batches):
         if batch is not None:
@@ -126,20 +133,62 @@ def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             rest = table if rest is None else pa.concat_tables([rest, table])
         if rest is None or not rest.num_rows:
             continue
-        bucket, block = (rest.column(c).to_numpy() for c in ("bucket", "block"))
-        cuts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(block) != 0)) + 1
-        whole = rest.num_rows if batch is None else (int(cuts[-1]) if len(cuts) else 0)
-        ids, groups = rest.column("id").to_numpy(), rest.column("group").to_numpy()
-        sketches = np.frombuffer(b"".join(rest.column("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-        pairs = [np.zeros((2, 0), np.int64)]
-        edges = [0, *(c for c in cuts.tolist() if c <= whole), *([whole] if batch is None else [])]
-        for a, b in zip(edges, edges[1:], strict=False):
-            if b - a > 1 and (groups[a:b] != groups[a]).any():
-                pairs += [np.sort([ids[a:b][x], ids[a:b][y]], axis=0) for x, y in _nearest(groups[a:b], sketches[a:b], most)]
-        rest = rest.slice(whole)
-        named = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        if named.size:
-            yield pa.RecordBatch.from_arrays([pa.array(named[0]), pa.array(named[1])], schema=schema)
+        bucket, block, groups = (rest.column(c).to_numpy() for c in ("bucket", "block", "group"))
+        cuts = (np.flatnonzero((np.diff(bucket) != 0) | (np.diff(block) != 0)) + 1).tolist()
+        edges = [0, *cuts, *([rest.num_rows] if batch is None else [])]
+        yield rest.slice(0, edges[-1]), [(a, b) for a, b in zip(edges, edges[1:], strict=False) if b - a > 1 and (groups[a:b] != groups[a]).any()]
+        rest = rest.slice(edges[-1])
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def _pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    """Each pair once, the smaller id first."""
+    named = np.unique(np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(named[0]), pa.array(named[1])], ["a", "b"])
+
+
+def _propose(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to verify; ``most`` for each member."""
+    for table, spans in _whole_blocks(batches):
+        ids, groups, sketches = table.column("id").to_numpy(), table.column("group").to_numpy(), _sketches(table)
+        yield _pairs([np.stack([ids[a + x], ids[a + y]]) for a, b in spans for x, y in _nearest(groups[a:b], sketches[a:b], most)])
+
+
+def _lookalikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members that look similar to any member of another group in their block."""
+    for table, spans in _whole_blocks(batches):
+        groups, sketches = table.column("group").to_numpy(), _sketches(table)
+        alike = np.zeros(table.num_rows, bool)
+        for a, b in spans:
+            for x, y in _nearest(groups[a:b], sketches[a:b], b - a):
+                alike[a + x] = alike[a + y] = True
+        yield from table.select(["bucket", "block", "id", "group"]).filter(pa.array(alike)).to_batches()
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the whole sets of a block's members, and returns one link from a member to each
+    other group that it is linked with."""
+    for table, spans in _whole_blocks(batches):
+        ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
+        links = []
+        for a, b in spans:
+            found = find_words(table.column("text").slice(a, b - a).to_pylist(), SPACED)
+            sets = [shingle_hashes(found.hashes[i:j]) for i, j in zip(found.first, found.first[1:], strict=False)]
+            size = np.array([len(s) for s in sets])
+            start = np.cumsum(size) - size
+            shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
+            names, held = np.unique(groups[a:b], return_counts=True)
+            for i in np.flatnonzero(groups[a:b] != names[held.argmax()]):
+                own = np.zeros(len(shingles), np.int32)
+                own[number[start[i] : start[i] + size[i]]] = 1
+                both = np.add.reduceat(own[number], start)
+                linked = np.flatnonzero((100 * both >= PERCENT * (size[i] + size - both)) & (groups[a:b] != groups[a + i]))
+                linked = linked[np.unique(groups[a + linked], return_index=True)[1]]
+                links.append(np.stack([np.full(len(linked), ids[a + i]), ids[a + linked]]))
+        yield _pairs(links)
 
 
 def _one_block_each(rows: DataFrame, round_no: int) -> DataFrame:
@@ -169,11 +218,6 @@ def _blocks_for_all_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def shingle_set(text: str) -> set[tuple[bytes, ...]]:
     """The exact shingles of a text."""
     words = text.encode().lower().split()
@@ -208,13 +252,13 @@ def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
         .where("x != y").select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("e"))
         .select("e.x", "e.y").distinct()
     )
-    edges = cut_lineage(edges)
+    edges = stored(edges)
     moves = None
     while not edges.isEmpty():
-        hooks = cut_lineage(edges.groupBy("x").agg(F.min("y").alias("y")).select("x", F.least("x", "y").alias("y")))
+        hooks = stored(edges.groupBy("x").agg(F.min("y").alias("y")).select("x", F.least("x", "y").alias("y")))
         while True:
             after = hooks.select(F.col("x").alias("y"), F.col("y").alias("z"))
-            jumped = cut_lineage(hooks.join(after, "y").select("x", F.col("z").alias("y"), (F.col("z") != F.col("y")).alias("moved")))
+            jumped = stored(hooks.join(after, "y").select("x", F.col("z").alias("y"), (F.col("z") != F.col("y")).alias("moved")))
             hooks = jumped.select("x", "y")
             if jumped.where("moved").isEmpty():
                 break
@@ -222,14 +266,14 @@ def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
         moves = to if moves is None else (
             moves.join(to.toDF("to", "next"), "to", "left").select("x", F.coalesce("next", "to").alias("to"))
         )
-        moves = cut_lineage(moves)
-        edges = cut_lineage(
+        moves = stored(moves)
+        edges = stored(
             edges.join(to, "x").select(F.col("to").alias("p"), "y").join(to.toDF("y", "q"), "y")
             .where("p != q").select(F.col("p").alias("x"), F.col("q").alias("y")).distinct()
         )
     if moves is None:
         return groups
-    return cut_lineage(
+    return stored(
         groups.join(moves.toDF("group", "to"), "group", "left").select("id", F.coalesce("to", "group").alias("group"), "sketch")
     )
 
@@ -262,31 +306,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         docs.select(F.unhex(F.md5("text")).alias("text_key"), "text").join(wanted, "text_key")
         .groupBy("id").agg(F.first("text").alias("text"))
     )
+    by_block = lambda rows: rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
+    with_texts = lambda pairs: (
+        pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    )
     tested = None
-    round_no, last = 0, False
+    round_no = 0
     while True:
         round_no += 1
-        rows = members.join(groups, "id")
-        # One neighbour each joins most groups; later rounds look at more, and the last at all.
-        most = sys.maxsize if last else min(NEIGHBOURS, 1 << (round_no - 1))
-        dealt = _blocks_for_all_pairs(rows) if last else _one_block_each(rows, round_no)
-        named = (
-            dealt.select("bucket", "block", "id", "group", "sketch")
-            .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
-            .mapInArrow(partial(_propose, most), "a bigint, b bigint").distinct()
-        )
+        # One neighbour each joins most groups; later rounds look at more.
+        most = min(NEIGHBOURS, 1 << (round_no - 1))
+        dealt = _one_block_each(members.join(groups, "id"), round_no).select("bucket", "block", "id", "group", "sketch")
+        named = by_block(dealt).mapInArrow(partial(_propose, most), "a bigint, b bigint").distinct()
         named = cut_lineage(named if tested is None else named.join(tested, ["a", "b"], "left_anti"))
         tested = named if tested is None else tested.unionByName(named)
-        links = cut_lineage(
-            named.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint")
-        )
-        joined = not links.isEmpty()
-        if joined:
-            groups = _join_groups(groups, links)
-        if last:
+        links = cut_lineage(with_texts(named).mapInArrow(_verify, "a bigint, b bigint"))
+        if links.isEmpty():
             break
-        last = not joined
+        groups = _join_groups(groups, links)
+    dealt = _blocks_for_all_pairs(members.join(groups, "id")).select("bucket", "block", "id", "group", "sketch")
+    alike = cut_lineage(by_block(dealt).mapInArrow(_lookalikes, "bucket bigint, block bigint, id bigint, group bigint"))
+    left = by_block(alike.join(texts, "id")).select("bucket", "block", "id", "group", "text").mapInArrow(_link, "a bigint, b bigint")
+    groups = _join_groups(groups, cut_lineage(with_texts(left.distinct()).mapInArrow(_verify, "a bigint, b bigint")))
     named_by = (
         nodes.select("id", "set_key", "least").join(groups.select("id", "group"), "id", "left")
         .select("set_key", "least", F.coalesce("group", "id").alias("group"))

@@ -1,4 +1,4 @@
-"""Removes rows by key without moving the texts, if the keys are few enough."""
+"""Removes rows by key without moving the texts, if the keys are few enough; stores results of loops."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginwatch.session import cut_lineage
+from loginwatch.session import cut_lineage, new_work_dir
 
 # Narrow keys: 500,000 of them take some 20 MB in each executor.
 MOST_BROADCAST = 500_000
@@ -25,3 +25,15 @@ def without(rows: DataFrame, keys: DataFrame, by: list[Column]) -> DataFrame:
         keys = F.broadcast(keys)
     same = reduce(and_, (column.eqNullSafe(keys[f"without_{i}"]) for i, column in enumerate(by)))
     return rows.join(keys, same, "left_anti")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written to the session's shared folder and read back.
+
+    For loops that join their own results. A checkpoint keeps the size that Spark estimated,
+    which is the product of both sides for each join and soon has so many digits that planning
+    stalls. A written table has the size of its files.
+    """
+    path = new_work_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
