@@ -21,7 +21,9 @@ NAME_WIDTH = 256
 #   *action_id:LGIS*server_principal_name:*server_instance_name:*host_name:*
 # as a search. Lazy gaps find each key's first occurrence in one pass, with no
 # lower-cased copy of the message (the keys are ASCII, so ASCII case folding suffices).
-SUCCESSFUL_LOGIN_REGEX = "(?is)action_id:LGIS.*?server_principal_name:.*?server_instance_name:.*?host_name:"
+_LOGIN_KEYS = ".*?server_principal_name:.*?server_instance_name:.*?host_name:"
+SUCCESSFUL_LOGIN_REGEX = "(?is)action_id:LGIS" + _LOGIN_KEYS
+FAILED_LOGIN_REGEX = "(?is)action_id:LGIF" + _LOGIN_KEYS
 
 # Keys are matched at a line start and ignoring case; each value runs to the line feed
 # and must be non-empty. Group 1 is the first login line followed by an instance line
@@ -62,6 +64,11 @@ def successful_logins(events: DataFrame) -> DataFrame:
     return events.where(F.col("message").rlike(SUCCESSFUL_LOGIN_REGEX))
 
 
+def failed_logins(events: DataFrame) -> DataFrame:
+    """Records whose message shows a failed login followed by the same keys."""
+    return events.where(F.col("message").rlike(FAILED_LOGIN_REGEX))
+
+
 def parse_audit_messages(events: DataFrame) -> DataFrame:
     """Login, server instance and client machine of successful-login records.
 

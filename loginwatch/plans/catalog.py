@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loginwatch.functions import calendar, names, patterns
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
-from loginwatch.plans import detection, reports
+from loginwatch.plans import detection, investigations, reports
 from loginwatch.plans.tables import FleetTables
 from loginwatch.session import cut_lineage, new_work_dir
 from loginwatch.sources import readers, sinks
@@ -560,3 +560,37 @@ def admin_presence_coverage(spark, base):
     t = _t(spark, base)
     return reports.admin_presence_coverage(t.allow_list(), t.attendance(), whole_period_kept(t))
 
+
+# --- investigations ----------------------------------------------------------------------------
+
+
+def admin_fleet_sweeps(spark, base):
+    """For each possible administrator, the hour in which the account reached the most instances."""
+    return investigations.admin_fleet_sweeps(whole_period_kept(_t(spark, base)), minutes=60)
+
+
+def admin_session_gaps(spark, base):
+    """Each possible administrator's breaks of more than eight hours and the session after each."""
+    return investigations.admin_session_gaps(whole_period_kept(_t(spark, base)), hours=8)
+
+
+def audit_silences(spark, base):
+    """Stretches of more than six hours without an audit record of an instance of the inventory."""
+    t = _t(spark, base)
+    return investigations.audit_silences(t.audit_scan(), t.hosts(), hours=6)
+
+
+def logins_after_failed_attempts(spark, base):
+    """Possible administrator logins within a day after failed attempts on the same account."""
+    t = _t(spark, base)
+    failed = events.normalize_logins(events.parse_audit_messages(events.failed_logins(t.audit_scan())))
+    return investigations.logins_after_failed_attempts(whole_period_kept(t), events.collapse_copies(failed), REPORT_MINUTES)
+
+
+def sysadmin_access_review(spark, base):
+    """Every account that holds sysadmin on a server, how, whether it is expected, and its last login."""
+    t = _t(spark, base)
+    members = t.group_members()
+    return investigations.sysadmin_access_review(
+        t.principals(), members, identity.transitive_group_members(members), t.allow_list(), normalized_logins(t)
+    )

@@ -453,3 +453,64 @@ ALERT_FIRST_OCCURRENCE_SQL = (
     + "SELECT event_source, module, event_ts, severity, description, is_sms, min(window_end) AS first_window_end, "
     "max(window_end) AS last_window_end, count(*) AS raised FROM replayed GROUP BY ALL"
 )
+
+ADMIN_FLEET_SWEEPS_SQL = (
+    _with("kept")
+    + """, starts AS (SELECT DISTINCT login, login_time AS t FROM kept),
+s AS (SELECT a.login, a.t, count(DISTINCT k.instance) AS instances, count(DISTINCT k.client) AS clients, count(*) AS logins
+  FROM starts a JOIN kept k ON k.login = a.login AND k.login_time >= a.t AND k.login_time < a.t + INTERVAL 60 MINUTE GROUP BY ALL)
+SELECT DISTINCT ON (login) login, t AS sweep_start, instances, clients, logins FROM s ORDER BY login, instances DESC, t"""
+)
+ADMIN_SESSION_GAPS_SQL = (
+    _with("kept")
+    + """, times AS (SELECT DISTINCT login, login_time AS t FROM kept),
+n AS (SELECT login, t AS gap_start, lead(t) OVER (PARTITION BY login ORDER BY t) AS gap_end, max(t) OVER (PARTITION BY login) AS latest FROM times),
+g AS (SELECT *, coalesce(lead(gap_start) OVER (PARTITION BY login ORDER BY gap_start), latest) AS session_end
+  FROM n WHERE gap_end > gap_start + INTERVAL 8 HOUR)
+SELECT login, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS gap_seconds, session_end,
+  (SELECT count(*) FROM kept k WHERE k.login = g.login AND k.login_time BETWEEN g.gap_end AND g.session_end) AS session_logins FROM g"""
+)
+AUDIT_SILENCES_SQL = (
+    _with("audit")
+    + """, inst AS (SELECT DISTINCT upper(machine) AS machine, upper(instance_name) AS instance_name FROM hosts),
+sent AS (SELECT upper(split_part(machine_name, '.', 1)) AS machine,
+    CASE WHEN provider_name = 'MSSQLSERVER' THEN provider_name ELSE upper(substr(provider_name, 7)) END AS instance_name, time_created AS t FROM audit),
+seen AS (SELECT machine, instance_name, t FROM inst JOIN sent USING (machine, instance_name)
+  UNION ALL SELECT machine, instance_name, (SELECT min(t) FROM sent) FROM inst
+  UNION ALL SELECT machine, instance_name, (SELECT max(t) FROM sent) FROM inst),
+n AS (SELECT machine, instance_name, t AS silent_from, lead(t) OVER (PARTITION BY machine, instance_name ORDER BY t) AS silent_to FROM seen)
+SELECT * FROM n WHERE silent_to > silent_from + INTERVAL 6 HOUR"""
+)
+LOGINS_AFTER_FAILED_ATTEMPTS_SQL = (
+    _with("kept")
+    + rf""", failed AS (
+  SELECT date_trunc('second', time_created) AS t, substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 1)), 1, 128) AS login,
+         substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 2)), 1, 256) AS instance,
+         substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 3)), 1, 256) AS client
+  FROM audit WHERE regexp_matches(message, '{_MESSAGE_RX}')
+    AND ilike_escape(message, '%action\_id:LGIF%server\_principal\_name:%server\_instance\_name:%host\_name:%', '\'))
+SELECT k.record_id, k.machine_name, k.log_name, k.login_time, k.login, k.instance, k.client,
+  count(*) AS failures, min(f.t) AS first_failure, count(DISTINCT f.client) AS failed_clients
+FROM kept k JOIN failed f ON f.instance = k.instance AND f.login = k.login AND f.t < k.login_time AND f.t >= k.login_time - INTERVAL 1 DAY
+GROUP BY ALL"""
+)
+SYSADMIN_ACCESS_REVIEW_SQL = (
+    _with("norm")
+    + ", reach AS ("
+    + TRANSITIVE_GROUP_MEMBERS_SQL
+    + """),
+direct AS (SELECT server_name, upper(name) AS login FROM principals WHERE is_sysadmin = 1 AND type NOT IN ('C', 'R', 'G')),
+via AS (
+  SELECT server_name, account_name AS login FROM reach r WHERE EXISTS (SELECT 1 FROM principals p
+    WHERE p.server_name = r.server_name AND upper(p.name) = r.group_name AND p.type = 'G' AND p.is_sysadmin = 1)
+  UNION SELECT server_name, upper(account_name) FROM group_members WHERE upper(rtrim(privilege)) = 'ADMIN'),
+accounts AS (SELECT * FROM via v WHERE NOT EXISTS (SELECT 1 FROM group_members m
+    WHERE m.server_name = v.server_name AND upper(m.account_name) = v.login AND rtrim(m.type) = 'group')),
+holders AS (SELECT * FROM direct UNION SELECT * FROM accounts)
+SELECT server_name, login, (server_name, login) IN (SELECT (server_name, login) FROM direct) AS direct,
+  (server_name, login) IN (SELECT (server_name, login) FROM accounts) AS via_group,
+  EXISTS (SELECT 1 FROM allow_list a WHERE upper(a.login) = h.login) AS allow_listed,
+  (SELECT count(*) FROM norm n WHERE n.instance = upper(h.server_name) AND n.login = h.login) AS logins,
+  (SELECT max(login_time) FROM norm n WHERE n.instance = upper(h.server_name) AND n.login = h.login) AS last_login
+FROM holders h"""
+)

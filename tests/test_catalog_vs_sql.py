@@ -73,6 +73,11 @@ PAIRS = {
     "stream_admin_logins": (catalog.stream_admin_logins, q.STREAM_ADMIN_LOGINS_SQL),
     "transitive_group_members": (catalog.transitive_group_members, q.TRANSITIVE_GROUP_MEMBERS_SQL),
     "stream_unexpected_admin_logins": (catalog.stream_unexpected_admin_logins, q.STREAM_UNEXPECTED_ADMIN_LOGINS_SQL),
+    "admin_fleet_sweeps": (catalog.admin_fleet_sweeps, q.ADMIN_FLEET_SWEEPS_SQL),
+    "admin_session_gaps": (catalog.admin_session_gaps, q.ADMIN_SESSION_GAPS_SQL),
+    "audit_silences": (catalog.audit_silences, q.AUDIT_SILENCES_SQL),
+    "logins_after_failed_attempts": (catalog.logins_after_failed_attempts, q.LOGINS_AFTER_FAILED_ATTEMPTS_SQL),
+    "sysadmin_access_review": (catalog.sysadmin_access_review, q.SYSADMIN_ACCESS_REVIEW_SQL),
 }
 
 
