@@ -7,6 +7,7 @@ documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loginwatch.llm.decontamination import drop_contaminated
 from loginwatch.llm.mixing import training_order
@@ -37,8 +38,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def stored_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token files of the documents, and what they hold."""
-    return encode_documents(docs)
+    """Token files of the stored documents, in the order in which they are stored, and what they hold."""
+    return encode_documents(docs, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 STAGES = [

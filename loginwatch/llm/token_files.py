@@ -1,7 +1,7 @@
 """Tokenizes documents and stores their ids in files that open at any document.
 
-A file is a row of independent zstandard frames, one for each document, in ascending order
-of ``doc_id``. At its end are two frames that zstandard readers skip:
+A file is a row of independent zstandard frames, one for each document, in the order asked
+for (by ``doc_id`` unless told otherwise). At its end are two frames that zstandard readers skip:
 
 * the ids of the documents: width of a token id in bytes (1 byte), then for each document a
   flag (1 byte, 0 for a null id) and the id (8 bytes);
@@ -22,7 +22,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -163,13 +163,13 @@ class TokenReader:
         return np.frombuffer(ids, self.kind).astype("<u4")
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, order: Sequence[Column] = ()) -> DataFrame:
     """Writes ``docs`` (``doc_id``, ``text``) to ``folder`` and returns the list of files.
 
     ``folder`` must be shared by all executors (a path, or a URI such as ``hdfs://`` or
-    ``s3://``). Each document gets ``end_id`` at its end; a null text is an empty one. Null ids
-    come first; rows with the same id follow each other, sorted by the text's checksum. The
-    list has ``part`` (the file's place in the order), ``path``, ``documents`` and ``tokens``.
+    ``s3://``). Each document gets ``end_id`` at its end; a null text is an empty one. Documents
+    are sorted by the columns in ``order``, or by ``doc_id`` if there are none; nulls come first,
+    and rows with equal keys are sorted by the text's checksum. The list has ``part`` (the file's place in the order), ``path``, ``documents`` and ``tokens``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +189,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             row = {"part": TaskContext.get().partitionId(), "path": path, "documents": writer.documents, "tokens": writer.tokens}
             yield pa.RecordBatch.from_pylist([row])
 
+    named = {f"order_{i}": column for i, column in enumerate(order)}
+    keys = list(named) or ["doc_id"]
     ordered = (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.crc32("text"))
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *(column.alias(key) for key, column in named.items()))
+        .repartitionByRange(*keys).sortWithinPartitions(*keys, F.crc32("text")).select("doc_id", "text")
     )
     return cut_lineage(ordered.mapInArrow(run, "part bigint, path string, documents bigint, tokens bigint"))
 
@@ -218,10 +220,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return listed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     """Writes ``docs`` to a new folder of the session's shared storage and reads the files back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return read_token_files(write_token_files(docs, tokenizer, new_work_dir(docs.sparkSession, "tokens")))
+    return read_token_files(write_token_files(docs, tokenizer, new_work_dir(docs.sparkSession, "tokens"), order=order))
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,9 +10,11 @@ import zlib
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loginwatch.llm import chat, language, token_files, toxicity
+import corpus_pipeline
+from loginwatch.llm import chat, language, mixing, token_files, toxicity
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -133,6 +135,17 @@ def test_token_files_round_trip(spark, workdir):
     assert token_files.read_token_files(token_files.write_token_files(docs.limit(0), WORD_BPE, f"file://{workdir}/none")).count() == 0
 
 
+def test_stored_tokens_keep_the_training_order(spark, workdir):
+    rows = [(i, "ab"[i % 2], f"w{i} " * (1 + i % 5)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    corpus_pipeline.mixed_documents(spark, docs, workdir).write.parquet(f"{workdir}/mixed")
+    stored = spark.read.parquet(f"{workdir}/mixed")
+    got = sorted(corpus_pipeline.stored_tokens(spark, stored, workdir).collect(), key=lambda r: r.start)
+    plan = mixing.mixing_plan(docs).select("doc_id", F.explode("due").alias("at"))
+    want = [r.doc_id for r in plan.orderBy("at", F.xxhash64("doc_id")).collect()]
+    assert len(want) > len(set(want)) and [r.doc_id for r in got] == want
+
+
 def test_one_document_is_read_alone_and_damage_is_found():
     out = io.BytesIO()
     out.close, content = (lambda: None), [np.arange(n, dtype="<u2").tobytes() for n in (3, 0, 5000)]
