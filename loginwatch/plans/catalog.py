@@ -473,22 +473,13 @@ def stream_unexpected_admin_logins(spark, base):
 
 
 def stream_dropped_late_logins(spark, base):
-    """Kept logins that the alert stream dropped as late, when it is run once for each week's arrivals."""
-    from loginwatch.streaming import alerts, logins
+    """Kept logins that the alert stream drops as late, when it runs at every scheduled run end."""
+    from loginwatch.streaming import alerts
 
     t = _t(spark, base)
-    work = new_work_dir(spark, "stream_dropped")
     arrived = whole_period_kept(t).join(first_arrivals(t).select(*RECORD_KEY, "ingested_at"), RECORD_KEY)
-    arrived = cut_lineage(arrived.withColumns({"login_date": F.to_date("login_time"), "week": F.date_trunc("week", "ingested_at")}))
-    weeks = sorted(r["week"] for r in arrived.select("week").distinct().collect() if r["week"] is not None)
-    for number, week in enumerate(weeks):
-        rows = arrived.where(F.col("week") == F.lit(week)).select(*logins.ARRIVALS.fieldNames())
-        rows.write.parquet(f"{work}/arrivals/batch={number}")
-        alerts.stream_unexpected_admin_logins(
-            spark, f"{work}/arrivals", t.allow_list(), t.attendance(), f"{work}/alerts", f"{work}/checkpoint", summaries_path=f"{work}/summaries"
-        ).awaitTermination()
-    given = readers.read_table_or_empty(spark, f"{work}/arrivals", logins.ARRIVALS)
-    return alerts.dropped_late_logins(given, readers.read_table_or_empty(spark, f"{work}/summaries", alerts.SUMMARIES))
+    arrived = cut_lineage(arrived.where(F.col("ingested_at").isNotNull()).withColumn("login_date", F.to_date("login_time")))
+    return alerts.dropped_late_logins(arrived, alerts.replay_arrivals(arrived, new_work_dir(spark, "stream_dropped")))
 
 
 # --- reports ---------------------------------------------------------------------------------

@@ -11,13 +11,15 @@ is repeated after a failure replaces its own rows only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from loginwatch import schemas
-from loginwatch.functions.calendar import from_instant, ntz, to_instant
-from loginwatch.operators.windows import lookback_windows
+from loginwatch.functions.calendar import epoch_micros, from_instant, ntz, to_instant
+from loginwatch.operators.windows import MICROS_PER_MINUTE, lookback_windows, run_ends_after
 from loginwatch.plans.detection import window_alerts
 from loginwatch.session import cut_lineage
 from loginwatch.sources.readers import read_table_or_empty
@@ -35,6 +37,8 @@ SUMMARIES = StructType(
     + [StructField("attempts", LongType(), True), StructField("window_date", DateType(), True), StructField("batch", LongType(), True)]
 )
 WINDOW_ALERT_COLUMNS = ["window_end"] + schemas.ALERT_COLUMNS
+# Each fed batch is one file, so that the stream never sees a part of it.
+BATCH_ROWS = 100_000
 
 
 def read_window_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -102,6 +106,57 @@ def stream_unexpected_admin_logins(
     return writer.start()
 
 
+def feeding_batches(runs: Iterable[tuple[int, int, int, int]], most: int = BATCH_ROWS, slide: int = 4) -> list[tuple[int, int]]:
+    """The batch in which the arrivals of each run are fed to the stream.
+
+    ``runs`` holds, for each run with arrivals, its end, the oldest and newest login time (all in
+    microseconds) and the number of logins. Runs share a batch, up to ``most`` logins, while no
+    window of their logins can have closed: the stream then drops the same logins as if it got
+    every run by itself.
+    """
+    step = slide * MICROS_PER_MINUTE
+    out: list[tuple[int, int]] = []
+    batch = held = newest = 0
+    for run, oldest, latest, n in sorted(runs):
+        closes = (oldest // step + 1) * step
+        if out and (closes <= newest - MICROS_PER_MINUTE or held + n > most):
+            batch, held = batch + 1, 0
+        newest, held = max(latest, newest) if out else latest, held + n
+        out.append((run, batch))
+    return out
+
+
+def replay_arrivals(arrived: DataFrame, folder: str, most: int = BATCH_ROWS) -> DataFrame:
+    """What the stream's closed windows count when it runs at every scheduled run end.
+
+    ``arrived`` holds kept logins with ``ingested_at``. One stream stays open; it gets the next
+    arrivals once it has closed all windows that the earlier ones allow. The driver sees one
+    short row for each run.
+    """
+    spark = arrived.sparkSession
+    timed = cut_lineage(arrived.where("login_time IS NOT NULL AND ingested_at IS NOT NULL").withColumn("run", run_ends_after("ingested_at").cast("bigint")))
+    at = epoch_micros("login_time").cast("bigint")
+    runs = [tuple(r) for r in timed.groupBy("run").agg(F.min(at), F.max(at), F.count(F.lit(1))).collect()]
+    batches = feeding_batches(runs, most)
+    if not batches:
+        return spark.createDataFrame([], SUMMARIES)
+    numbered = timed.join(spark.createDataFrame(batches, "run bigint, batch int"), "run").select(*ARRIVALS.fieldNames(), "batch")
+    numbered.repartition("batch").write.partitionBy("batch").parquet(f"{folder}/waiting")
+    # The feed's folder must exist before the stream starts.
+    spark.createDataFrame([], ARRIVALS).write.parquet(f"{folder}/fed/batch=none")
+    closed = closed_window_summaries(spark.readStream.schema(ARRIVALS).parquet(f"{folder}/fed/*"))
+    counted = closed.select(from_instant(F.col("w.end")).alias("window_end"), "instance", "login", "client", "attempts")
+    query = counted.writeStream.option("checkpointLocation", f"{folder}/checkpoint").start(f"{folder}/summaries", format="parquet", outputMode="append")
+    try:
+        for batch in range(batches[-1][1] + 1):
+            rows = spark.read.schema(ARRIVALS).parquet(f"{folder}/waiting/batch={batch}")
+            rows.coalesce(1).write.parquet(f"{folder}/fed/batch={batch}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_table_or_empty(spark, f"{folder}/summaries", SUMMARIES)
+
+
 def dropped_late_logins(arrivals: DataFrame, summaries: DataFrame, length: int = 5, slide: int = 4) -> DataFrame:
     """Logins that the alert stream dropped because their run window had closed.
 

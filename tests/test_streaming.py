@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loginwatch import schemas
 from loginwatch.operators import identity
 from loginwatch.plans import detection
@@ -98,3 +100,18 @@ def test_alert_stream_restarts_neither_lose_nor_repeat(spark, workdir):
     # windows closed before the late record 7 (09:05) arrived are complete
     early = Counter({k: v for k, v in replay.items() if k[0] <= dt.datetime(2026, 3, 10, 9, 4)})
     assert early and not early - got
+
+
+def test_login_late_by_minutes_is_dropped_as_in_runs_of_their_own(spark, workdir):
+    """Late and punctual logins of one morning, fed in joined batches and run by run."""
+    nine = dt.datetime(2026, 3, 10, 9)
+    minutes = [(0, 1), (5, 6), (30, 31), (0, 45), (29, 46), (60, 61), (40, 65), (58, 66), (90, 91)]  # login, arrival
+    rows = [("M1", "Application", i, nine + dt.timedelta(minutes=a), "A", "DB1", "WS1", nine + dt.timedelta(minutes=b)) for i, (a, b) in enumerate(minutes)]
+    names = "machine_name string, log_name string, record_id bigint, login_time timestamp_ntz, login string, instance string, client string, ingested_at timestamp_ntz"
+    arrived = spark.createDataFrame(rows, names).withColumn("login_date", F.to_date("login_time"))
+    joined, single = (
+        {(r.last_login, r.window_end, r.arrived, r.dropped) for r in alert_stream.dropped_late_logins(arrived, alert_stream.replay_arrivals(arrived, f"{workdir}/{most}", most)).collect()}
+        for most in (1000, 0)
+    )
+    assert joined == single
+    assert {((login - nine).seconds // 60, all_of, lost) for login, _, all_of, lost in joined} == {(0, 2, 1), (40, 1, 1)}
