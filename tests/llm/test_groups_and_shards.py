@@ -124,6 +124,13 @@ def test_training_order_repeats_whole_rows(spark):
     assert mixing.training_order(docs.limit(0)).count() == 0
 
 
+def test_document_mix_tells_when_documents_are_due(spark, workdir):
+    rows = [(i, "ab"[i % 2], "x " * (1 + i % 5)) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id bigint, source string, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = mixing.document_mix(spark, workdir).collect()
+    assert len(got) == 60 and all(r.taken == r.size * len(r.due) for r in got) and any(r.due for r in got)
+
+
 def test_shards_are_even_and_numbered(spark, workdir):
     rng = random.Random(6)
     rows = [(i if i % 3 else None, "é" * rng.randrange(50), "x") for i in range(3000)] + [(1, None, "x")] * 3
