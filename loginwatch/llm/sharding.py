@@ -16,11 +16,14 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loginwatch.session import cut_lineage, new_work_dir
+from loginwatch.sources.readers import read_table_or_empty
 
 SLOTS = 8192
 RECORD_BYTES = 16
+MAP_VERSIONS = StructType([StructField(c, IntegerType(), True) for c in ("slot", "shard", "version")])
 
 
 def assign_slots(loads: dict[int, int], shards: int, before: list[int] | None = None, slack: float = 0.01) -> list[int]:
@@ -77,6 +80,17 @@ def store_slot_map(spark: SparkSession, shard_of: list[int], path: str, version:
     return spark.read.schema("slot int, shard int").parquet(folder)
 
 
+def next_slot_map(spark: SparkSession, loads: dict[int, int], shards: int, path: str) -> DataFrame:
+    """Edits the latest map under ``path`` to fit ``loads`` and ``shards``, and stores the result
+    as the next version. Without a stored map, version 1 is a new one."""
+    versions = read_table_or_empty(spark, path, MAP_VERSIONS)
+    latest = versions.agg(F.max("version")).first()[0]
+    before = None
+    if latest is not None:
+        before = [r["shard"] for r in versions.where(F.col("version") == latest).orderBy("slot").collect()]
+    return store_slot_map(spark, assign_slots(loads, shards, before), path, (latest or 0) + 1)
+
+
 def slotted(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32`` and virtual ``slot`` of each row of ``docs``.
 
@@ -94,14 +108,14 @@ def deal_to_shards(docs: DataFrame, shards: int, map_path: str) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``place`` (the row's number
     within its shard, from 0 without gaps) for each row of ``docs``.
 
-    Stores version 1 of the slot map under ``map_path``. Repeated rows share a slot and
-    take one place each.
+    Edits the latest slot map under ``map_path``, if there is one, and stores the next version.
+    Repeated rows share a slot and take one place each.
     """
     spark = docs.sparkSession
     rows = cut_lineage(slotted(docs))
     loads = cut_lineage(rows.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")))
-    shard_of = assign_slots({r["slot"]: r["bytes"] for r in loads.select("slot", "bytes").collect()}, shards)
-    mapped = store_slot_map(spark, shard_of, map_path, 1).join(loads, "slot")
+    held = {r["slot"]: r["bytes"] for r in loads.select("slot", "bytes").collect()}
+    mapped = next_slot_map(spark, held, shards, map_path).join(loads, "slot")
     first = F.sum("n").over(W.partitionBy("shard").orderBy("slot")) - F.col("n")
     # At most SLOTS rows, so every executor can hold them.
     known = F.broadcast(mapped.select("slot", "shard", first.alias("first")))

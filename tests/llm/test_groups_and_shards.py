@@ -157,3 +157,15 @@ def test_rebalancing_moves_few_slots():
         assert max(held.values()) <= 1.01 * sum(loads.values()) / shards
         moved = sum(a != b for a, b in zip(before, after, strict=True))
         assert moved <= {10: 0, 11: 900, 9: 950}[shards]
+
+
+def test_a_stored_map_is_edited(spark, workdir):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(20_000)], "doc_id bigint, text string")
+    maps = []
+    for version, shards in enumerate((10, 10, 11), 1):
+        dealt = sharding.deal_to_shards(docs, shards, f"{workdir}/map")
+        assert {r.shard for r in dealt.select("shard").distinct().collect()} == set(range(shards))
+        stored = spark.read.parquet(f"{workdir}/map/version={version}").collect()
+        maps.append({r.slot: r.shard for r in stored})
+    moved = [sum(a[s] != b[s] for s in a) for a, b in zip(maps, maps[1:], strict=False)]
+    assert len(maps[0]) == sharding.SLOTS and moved[0] == 0 < moved[1] < sharding.SLOTS / 8
