@@ -28,9 +28,7 @@ from loginwatch.llm.words import blocks
 MOST_DOCS = 500
 MOST_WORDS = 10_000
 ROUNDS = 4
-LONGEST_PIECE = 8
-# Longer words are cut here: no language has pieces that tell it only beyond.
-WORD_PART = 24
+LONGEST_PIECE = 16
 SPACE = "▁"
 # The share of all piece probability that every character has by itself, known or not.
 FLOOR = 1e-7
@@ -67,38 +65,50 @@ class Lattice:
 
     def __init__(self, words: list[str], hashes: np.ndarray) -> None:
         """``hashes``: sorted hashes of the vocabulary."""
-        self.size = len(words[0])
+        self.size, self.words = len(words[0]), len(words)
         codes = np.array(words, f"<U{self.size}").view(np.uint32).reshape(len(words), self.size).astype(np.uint64) + np.uint64(1)
-        self.arcs: list[tuple[int, int, np.ndarray]] = []  # from, to, piece (or the vocabulary's size)
-        for start in range(self.size):
-            value = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(self.size, start + LONGEST_PIECE) + 1):
-                value = value * _BASE + codes[:, end - 1]
-                at = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-                piece = np.where(hashes[at] == value, at, len(hashes))
-                if end == start + 1 or (piece < len(hashes)).any():
-                    self.arcs.append((start, end, piece))
+        # For each end: start, words that have a piece there, and these pieces.
+        self.arcs: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(self.size + 1)]
+        value = np.zeros((self.size, len(words)), np.uint64)
+        for length in range(1, min(self.size, LONGEST_PIECE) + 1):
+            value = value[: self.size - length + 1] * _BASE + codes.T[length - 1 :]
+            at = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+            start, word = np.nonzero(hashes[at] == value)
+            piece = at[start, word]
+            edges = [0, *(np.flatnonzero(np.diff(start)) + 1).tolist(), len(start)]
+            for a, b in zip(edges, edges[1:], strict=False):
+                if b > a:
+                    self.arcs[start[a] + length].append((int(start[a]), word[a:b], piece[a:b]))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """For each prefix and word, the sum over all cuts. ``chances``: a row for each piece,
-        then one for none; columns are languages."""
-        total = np.zeros((self.size + 1, len(self.arcs[0][2]), chances.shape[1]))
-        total[0] = 1
-        for start, end, piece in self.arcs:
-            total[end] += total[start] * (chances[piece] + FLOOR * (end == start + 1))
+        """For each prefix and word, the logarithm of the sum over all cuts. ``chances``: a row
+        for each piece; columns are languages.
+
+        Sums are taken relative to the prefix before, so words of any length keep their precision.
+        """
+        total = np.zeros((self.size + 1, self.words, chances.shape[1]))
+        for end in range(1, self.size + 1):
+            last = total[end - 1]
+            step = np.full_like(last, FLOOR)
+            for start, word, piece in self.arcs[end]:
+                step[word] += chances[piece] if start == end - 1 else np.exp(total[start][word] - last[word]) * chances[piece]
+            total[end] = last + np.log(step)
         return total
 
     def count(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur ``times``; one language."""
         before = self.forward(chances)[:, :, 0]
-        after = np.zeros_like(before)
-        after[self.size] = 1
-        for start, end, piece in reversed(self.arcs):
-            after[start] += after[end] * (chances[piece, 0] + FLOOR * (end == start + 1))
-        used = np.zeros(len(chances))
-        for start, end, piece in self.arcs:
-            used += np.bincount(piece, times * before[start] * chances[piece, 0] * after[end] / before[self.size], len(chances))
-        return used
+        cut = np.zeros_like(before)  # how often a piece is expected to end here
+        cut[self.size] = times
+        pieces, shares = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for end in range(self.size, 0, -1):
+            cut[end - 1] += cut[end] * np.exp(before[end - 1] - before[end]) * FLOOR
+            for start, word, piece in self.arcs[end]:
+                share = cut[end][word] * np.exp(before[start][word] - before[end][word]) * chances[piece, 0]
+                cut[start][word] += share
+                pieces.append(piece)
+                shares.append(share)
+        return np.bincount(np.concatenate(pieces), np.concatenate(shares), len(chances))
 
 
 def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -106,8 +116,9 @@ def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
     sizes = np.array([len(w) for w in words], np.int64)
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
-        for i in range(0, len(at), 20_000):
-            yield at[i : i + 20_000], [words[j] for j in at[i : i + 20_000]]
+        many = max(1, 400_000 // int(size))
+        for i in range(0, len(at), many):
+            yield at[i : i + many], [words[j] for j in at[i : i + many]]
 
 
 def split_words(text: str | None) -> list[str]:
@@ -125,8 +136,8 @@ class Model(NamedTuple):
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        for at, same in by_length([w[:WORD_PART] for w in words]):
-            out[at] = np.log(Lattice(same, self.hashes).forward(self.chances)[-1])
+        for at, same in by_length(words):
+            out[at] = Lattice(same, self.hashes).forward(self.chances)[-1]
         return out
 
 
@@ -138,7 +149,7 @@ def fit(pieces: list[str], words: dict[str, dict[str, int]]) -> Model:
     chances = np.zeros((len(hashes) + 1, len(languages)))
     for column, language in enumerate(languages):
         told = words[language]
-        groups = [(Lattice(same, hashes), np.array(list(told.values()), float)[at]) for at, same in by_length([w[:WORD_PART] for w in told])]
+        groups = [(Lattice(same, hashes), np.array(list(told.values()), float)[at]) for at, same in by_length(list(told))]
         own = np.full((len(hashes) + 1, 1), 1 / len(hashes))
         own[-1] = 0
         for _ in range(ROUNDS):

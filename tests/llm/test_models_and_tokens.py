@@ -75,10 +75,20 @@ def test_forward_pass_sums_all_cuts():
         return cuts
 
     words = ["ababa", "bbaab", "aaxab"]
-    got = language.Lattice(words, hashes).forward(rows)[-1][:, 0]
+    got = np.exp(language.Lattice(words, hashes).forward(rows)[-1][:, 0])
     assert np.allclose(got, [plain(w) for w in words], rtol=1e-12)
 
 
+def test_long_words_count_to_their_end():
+    pieces = language.read_pieces(PIECES)
+    assert max(map(len, pieces)) > 8
+    model = language.fit(pieces, {"de": {"▁" + "schung" * 20: 3, "▁ein": 5}, "fr": {"▁" + "eauque" * 20: 3, "▁ment": 5}})
+    same = "▁" + "x" * 30
+    scores = model.word_scores([same + "schung" * 500, same + "eauque" * 500])
+    assert np.isfinite(scores).all() and scores.argmax(axis=1).tolist() == [0, 1]
+    assert abs(scores[0, 0] - scores[0, 1]) > 500
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(10)
     parts = {"en": ["the", "ing", "tion", "and", "wh"], "de": ["sch", "ung", "ein", "keit", "ü"], "fr": ["eau", "que", "ment", "é", "ou"]}
