@@ -44,18 +44,27 @@ CACHE = 500_000
 _MARK = "\x01"
 
 
+def _drops_case_and_space(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's own normalizer lower-cases and its own splitter drops white space."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(" A \t\n B "))
+    return [piece for piece, _ in pieces] == ["a", "b"]
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and lower-cases letters.
+    """Encodes texts, word by word if the tokenizer drops white space and lower-cases letters.
 
     Such a tokenizer never joins what white space parts, so a text's ids are those of its
     words, one after the other. Words recur: each is encoded once and remembered, up to
     ``CACHE`` words. New words are encoded in one go, with a control character between them
-    whose id tells where one ends.
+    whose id tells where one ends. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.by_word = _drops_case_and_space(tokenizer)
         self.known: dict[bytes, bytes] = {}
         self.mark = self._ids(_MARK)
         # Added tokens may be spelt with capitals or not at all; texts with one stay as they are.
@@ -79,6 +88,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
+        if not self.by_word:
+            return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         split = []
         for text in texts:
             data = text.encode()

@@ -122,11 +122,13 @@ def test_chat_round_trip(spark):
         assert tokenizer.decode(row.ids, skip_special_tokens=False) == row.formatted
 
 
-def test_word_encoder_equals_encoding_whole_texts():
-    tokenizer, rng = Tokenizer.from_file(WORD_BPE), random.Random(11)
+@pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
+def test_word_encoder_equals_encoding_whole_texts(path):
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(11)
     chars = "aB.,'!é\u0301Σ \n\t\x01<|>1٣日"
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice(chars) for _ in range(rng.randrange(60))) for _ in range(500)]
     encoder = token_files.WordEncoder(tokenizer)
+    assert encoder.by_word == (path == WORD_BPE)
     for _ in range(2):
         got = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)]
         assert got == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
