@@ -22,6 +22,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,8 +93,8 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [PATTERN.findall(text) for text in texts]
-        known = self.known.of(set().union(*split))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        ids = iter(self.known.of(list(chain.from_iterable(split))))
+        return [b"".join(islice(ids, len(pieces))) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

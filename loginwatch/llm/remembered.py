@@ -10,7 +10,7 @@ V = TypeVar("V")
 
 
 class Remembered(Generic[K, V]):
-    """Results of ``learn`` for the keys asked for lately.
+    """Results of ``learn``, none of them ``None``, for the keys asked for lately.
 
     Two dictionaries take turns: once the newer one holds ``most`` keys, it becomes the older
     one and what was in that is forgotten, unless it is asked for again. So new keys are
@@ -22,13 +22,16 @@ class Remembered(Generic[K, V]):
         self.newer: dict[K, V] = {}
         self.older: dict[K, V] = {}
 
-    def of(self, keys: set[K]) -> dict[K, V]:
-        """A dictionary that holds the results of at least ``keys``."""
-        if len(self.newer) >= self.most:
-            self.newer, self.older = {}, self.newer
-        missing = keys.difference(self.newer)
-        known = {key: self.older[key] for key in missing.intersection(self.older)}
-        self.newer |= known
-        new = list(missing.difference(known))
-        self.newer.update(zip(new, self.learn(new), strict=True))
-        return self.newer
+    def of(self, keys: list[K]) -> list[V]:
+        """The result for each of ``keys``."""
+        found = list(map(self.newer.get, keys))
+        if None in found:
+            if len(self.newer) >= self.most:
+                self.newer, self.older = {}, self.newer
+            missing = {key for key in keys if key not in self.newer}
+            known = {key: self.older[key] for key in missing.intersection(self.older)}
+            new = list(missing.difference(known))
+            self.newer |= known
+            self.newer.update(zip(new, self.learn(new), strict=True))
+            found = list(map(self.newer.__getitem__, keys))
+        return found

@@ -35,12 +35,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loginwatch.llm.words import blocks
+from loginwatch.llm.remembered import Remembered
+from loginwatch.llm.words import SPACED, Words, blocks, distinct_words, find_words
 from loginwatch.session import cut_lineage, new_work_dir
 
 END_ID = 1
 SKIP_IDS, SKIP_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-CACHE = 500_000
+CACHE = 400_000
 _MARK = "\x01"
 
 
@@ -56,16 +57,17 @@ class WordEncoder:
     """Encodes texts, word by word if the tokenizer drops white space and lower-cases letters.
 
     Such a tokenizer never joins what white space parts, so a text's ids are those of its
-    words, one after the other. Words recur: each is encoded once and remembered, up to
-    ``CACHE`` words. New words are encoded in one go, with a control character between them
-    whose id tells where one ends. Any other tokenizer gets whole texts.
+    words, one after the other. Words recur: the different words of a block of texts are
+    looked up once, and those met lately are remembered. New words are encoded in one go, with
+    a control character between them whose id tells where one ends. Any other tokenizer gets
+    whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_word = _drops_case_and_space(tokenizer)
-        self.known: dict[bytes, bytes] = {}
+        self.known: Remembered[bytes, bytes] = Remembered(self._learn, CACHE)
         self.mark = self._ids(_MARK)
         # Added tokens may be spelt with capitals or not at all; texts with one stay as they are.
         self.added = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
@@ -73,7 +75,7 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _learn(self, words: list[bytes]) -> list[bytes]:
         plain = [w for w in words if b"\x01" not in w] if len(self.mark) == 1 else []
         new = {w: self._ids(w.decode()).tobytes() for w in set(words) - set(plain)}
         for at in range(0, len(plain), 4096):
@@ -84,25 +86,31 @@ class WordEncoder:
             for word, end in zip(part, ends.tolist(), strict=True):
                 new[word] = ids[start:end].tobytes()
                 start = end + 1
-        return new
+        return [new[w] for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         if not self.by_word:
             return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        split = []
-        for text in texts:
+        out = self._encode_words(find_words(texts, SPACED))
+        for i, text in enumerate(texts):
             data = text.encode()
             low = data.lower()
-            split.append((data if any(a in low for a in self.added) else low).split())
-        new = self._learn(list({w for words in split for w in words if w not in self.known}))
-        if len(self.known) < CACHE:
-            self.known |= new
-            new = {}
-        if not new:
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        known = self.known
-        return [b"".join([known[w] if w in known else new[w] for w in words]) for words in split]
+            if any(a in low for a in self.added):
+                out[i] = b"".join(self.known.of(data.split()))
+        return out
+
+    def _encode_words(self, words: Words) -> list[bytes]:
+        number, one = distinct_words(words)
+        different = [words.data[a:b] for a, b in zip(words.start[one].tolist(), words.end[one].tolist(), strict=True)]
+        ids = self.known.of(different)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        begin = np.cumsum(size) - size
+        # Each word takes the ids of its like.
+        length = size[number]
+        ends = np.concatenate(([0], np.cumsum(length)))
+        taken = np.frombuffer(b"".join(ids), self.kind)[np.repeat(begin[number] - ends[:-1], length) + np.arange(ends[-1])]
+        return [taken[a:b].tobytes() for a, b in zip(ends[words.first[:-1]].tolist(), ends[words.first[1:]].tolist(), strict=True)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -78,6 +78,42 @@ def find_words(texts: list[str | None], table: np.ndarray) -> Words:
     return Words(data, start, end, hashes, first)
 
 
+def _equal_words(words: Words, a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether word ``a[i]`` equals word ``b[i]`` for all ``i``, eight bytes at a time."""
+    length = (words.end - words.start)[a]
+    if (length != (words.end - words.start)[b]).any():
+        return False
+    codes = np.concatenate((np.frombuffer(words.data, np.uint8), np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
+    a, b, at = words.start[a], words.start[b], 0
+    while len(a):
+        unused = (64 - 8 * np.minimum(length - at, 8)).astype(np.uint64)
+        if ((eights[a + at] ^ eights[b + at]) << unused).any():
+            return False
+        at += 8
+        left = length > at
+        a, b, length = a[left], b[left], length[left]
+    return True
+
+
+def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of a block: the number of each word's like, and one word of each.
+
+    Words with equal hashes are compared. Should any two differ, the words themselves decide.
+    """
+    order = np.argsort(words.hashes)
+    new = np.diff(words.hashes[order], prepend=np.uint64(0)) != 0
+    new[:1] = True
+    like = np.flatnonzero(~new)
+    if _equal_words(words, order[like], order[like - 1]):
+        number = np.empty(len(order), np.int64)
+        number[order] = np.cumsum(new) - 1
+        return number, order[new]
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(words.data[a:b], len(numbers)) for a, b in zip(words.start.tolist(), words.end.tolist(), strict=True)])
+    return number, np.unique(number, return_index=True)[1]
+
+
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` consecutive words; empty when there are fewer."""
     n = len(words) - k + 1

@@ -55,9 +55,8 @@ def test_document_byte_pairs(spark, workdir):
 def test_remembers_and_learns_anew():
     learnt = []
     cache = remembered.Remembered(lambda keys: [learnt.append(k) or k * 2 for k in keys], 2)
-    for keys in ({1, 2}, {1, 3}, {4}, {5, 6}, {1}, {6}):
-        known = cache.of(keys)
-        assert all(known[k] == 2 * k for k in keys)
+    for keys in ([1, 2, 1], [1, 3], [4], [5, 6], [1], [6]):
+        assert cache.of(keys) == [2 * k for k in keys]
     assert sorted(learnt) == [1, 1, 2, 3, 4, 5, 6] and len(cache.newer) + len(cache.older) <= 6
 
 
