@@ -127,6 +127,17 @@ def jalali_date(d, sep: str = "/") -> Column:
     return F.format_string(fmt, year.cast("int"), month.cast("int"), day.cast("int"))
 
 
+def date_of_jalali(text) -> Column:
+    """The date that a Jalali date ``yyyy/MM/dd`` names; NULL for any other text."""
+    c = _col(text)
+    year, month, day = (F.split(c, "/").getItem(i).try_cast("int") for i in range(3))
+    of_year = F.when(month <= 6, (month - 1) * 31).otherwise(JALALI_FIRST_HALF_DAYS + (month - 7) * 30) + day - 1
+    n = (year - 1) * 365 + F.floor((year * 8 + 21) / JALALI_CYCLE_YEARS) + of_year
+    # The rule gives a date for the 31st of a short month or a month 13 as well, but not back.
+    date = F.when(c.rlike(r"\A\d{4}/\d\d/\d\d\z"), F.date_from_unix_date((n - JALALI_EPOCH_OFFSET).cast("int")))
+    return F.when(jalali_date(date) == c, date)
+
+
 def jalali_date_py(d: _dt.date, sep: str = "/") -> str:
     """The same rule on the driver, for parameters such as a run's date."""
     n = (d - _dt.date(1970, 1, 1)).days + JALALI_EPOCH_OFFSET

@@ -126,6 +126,11 @@ def login_rows(events: DataFrame) -> DataFrame:
     return normalize_logins(parse_audit_messages(successful_logins(events)))
 
 
+def failed_login_rows(events: DataFrame) -> DataFrame:
+    """Failed attempts in the form of :func:`login_rows`."""
+    return normalize_logins(parse_audit_messages(failed_logins(events)))
+
+
 def _excluded_set(excluded: DataFrame) -> DataFrame:
     return excluded.select(F.upper("login").alias("login")).where(F.col("login").isNotNull()).distinct()
 

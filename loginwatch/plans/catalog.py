@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loginwatch.functions import calendar, names, patterns
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
-from loginwatch.plans import detection, investigations, reports
+from loginwatch.plans import client_summaries, detection, investigations, late, message_templates, rate_changes, reports, shared_clients, site_presence
 from loginwatch.plans.tables import FleetTables
 from loginwatch.session import cut_lineage, new_work_dir
 from loginwatch.sources import readers, sinks
@@ -574,7 +574,7 @@ def audit_silences(spark, base):
 def logins_after_failed_attempts(spark, base):
     """Possible administrator logins within a day after failed attempts on the same account."""
     t = _t(spark, base)
-    failed = events.normalize_logins(events.parse_audit_messages(events.failed_logins(t.audit_scan())))
+    failed = events.failed_login_rows(t.audit_scan())
     return investigations.logins_after_failed_attempts(whole_period_kept(t), events.collapse_copies(failed), REPORT_MINUTES)
 
 
@@ -585,3 +585,51 @@ def sysadmin_access_review(spark, base):
     return investigations.sysadmin_access_review(
         t.principals(), members, identity.transitive_group_members(members), t.allow_list(), normalized_logins(t)
     )
+
+
+def catch_up_late_alerts(spark, base):
+    """Lands the audit export, then stores alerts for the logins that came too late for any scheduled run."""
+    from loginwatch.plans.ingest import ingest_audit_events as ingest
+
+    work = new_work_dir(spark, "late_alerts")
+    ingest(spark, _t(spark, base).audit_path, f"{work}/events", f"{work}/quarantine")
+    return late.catch_up_late_alerts(FleetTables(spark, base, landed_events=f"{work}/events"), f"{work}/alerts")
+
+
+def stream_failed_login_bursts(spark, base):
+    """Runs the stream of failed-login bursts over the audit table; returns the reports: three attempts, four hours apart at most."""
+    from loginwatch.streaming import bursts
+
+    work = new_work_dir(spark, "bursts")
+    bursts.stream_failed_login_bursts(
+        spark, _stream_path(_t(spark, base)), f"{work}/bursts", f"{work}/checkpoint", minutes=240, attempts=3
+    ).awaitTermination()
+    return bursts.read_bursts(spark, f"{work}/bursts")
+
+
+def accounts_sharing_clients(spark, base):
+    """Pairs of accounts that have at least half of their client machines in common."""
+    return shared_clients.accounts_sharing_clients(excluded_removed(_t(spark, base)), share=0.5)
+
+
+def distinct_clients_any_period(spark, base):
+    """Stores daily client summaries and answers a range of days from them alone."""
+    path = new_work_dir(spark, "client_summaries")
+    client_summaries.add_to_summaries(events.login_rows(_t(spark, base).audit_scan()), path)
+    return client_summaries.distinct_clients(spark, path, "2026-03-05", "2026-03-24")
+
+
+def audit_message_templates(spark, base):
+    """Templates of all audit messages, with counts."""
+    return message_templates.audit_message_templates(_t(spark, base).audit_scan())
+
+
+def login_rate_changes(spark, base):
+    """Hours at which an instance's volume of successful logins shifted lastingly."""
+    return rate_changes.login_rate_changes(normalized_logins(_t(spark, base)), penalty=3)
+
+
+def people_on_site(spark, base):
+    """People and administrators on site at any time, and the administrator logins made meanwhile."""
+    t = _t(spark, base)
+    return site_presence.people_on_site(t.attendance(), t.allow_list(), whole_period_kept(t))

@@ -35,15 +35,15 @@ def kept_logins(logins: DataFrame, excluded: DataFrame, non_admins: DataFrame) -
     return identity.drop_non_admins(events.drop_excluded_logins(logins, excluded), non_admins)
 
 
-def fleet_kept_logins(t: FleetTables, time_from=None, time_to=None) -> DataFrame:
-    """Kept logins of the whole fleet, each audit record once.
+def fleet_kept_logins(t: FleetTables, **bounds) -> DataFrame:
+    """Kept logins of the whole fleet, each audit record once; ``bounds`` limit the scan.
 
     Copies are collapsed last, on the narrow parsed rows of possible admins only. The
     parsed columns come from a record's time and message, which its copies share, so a
     hash ``distinct`` (partially aggregated map-side) leaves one row per record without
     sorting the raw audit rows.
     """
-    scan = t.audit_scan(time_from=time_from, time_to=time_to)
+    scan = t.audit_scan(**bounds)
     logins = events.login_rows(scan)
     non_admins = identity.non_admin_logins(t.principals(), t.group_members())
     return events.collapse_copies(kept_logins(logins, t.excluded_logins(), non_admins))
@@ -51,7 +51,7 @@ def fleet_kept_logins(t: FleetTables, time_from=None, time_to=None) -> DataFrame
 
 def window_kept_logins(t: FleetTables, as_of, minutes: int) -> DataFrame:
     start, end = events.lookback_bounds(as_of, minutes)
-    return fleet_kept_logins(t, start, end)
+    return fleet_kept_logins(t, time_from=start, time_to=end)
 
 
 def run_presence(attendance: DataFrame, as_of, minutes: int) -> DataFrame:

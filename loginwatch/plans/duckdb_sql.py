@@ -481,14 +481,17 @@ seen AS (SELECT machine, instance_name, t FROM inst JOIN sent USING (machine, in
 n AS (SELECT machine, instance_name, t AS silent_from, lead(t) OVER (PARTITION BY machine, instance_name ORDER BY t) AS silent_to FROM seen)
 SELECT * FROM n WHERE silent_to > silent_from + INTERVAL 6 HOUR"""
 )
-LOGINS_AFTER_FAILED_ATTEMPTS_SQL = (
-    _with("kept")
-    + rf""", failed AS (
+_FAILED = rf"""failed AS (
   SELECT date_trunc('second', time_created) AS t, substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 1)), 1, 128) AS login,
          substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 2)), 1, 256) AS instance,
          substr(upper(regexp_extract(message, '{_MESSAGE_RX}', 3)), 1, 256) AS client
   FROM audit WHERE regexp_matches(message, '{_MESSAGE_RX}')
-    AND ilike_escape(message, '%action\_id:LGIF%server\_principal\_name:%server\_instance\_name:%host\_name:%', '\'))
+    AND ilike_escape(message, '%action\_id:LGIF%server\_principal\_name:%server\_instance\_name:%host\_name:%', '\'))"""
+LOGINS_AFTER_FAILED_ATTEMPTS_SQL = (
+    _with("kept")[:-1]
+    + ",\n"
+    + _FAILED
+    + """
 SELECT k.record_id, k.machine_name, k.log_name, k.login_time, k.login, k.instance, k.client,
   count(*) AS failures, min(f.t) AS first_failure, count(DISTINCT f.client) AS failed_clients
 FROM kept k JOIN failed f ON f.instance = k.instance AND f.login = k.login AND f.t < k.login_time AND f.t >= k.login_time - INTERVAL 1 DAY
@@ -514,3 +517,72 @@ SELECT server_name, login, (server_name, login) IN (SELECT (server_name, login)
   (SELECT max(login_time) FROM norm n WHERE n.instance = upper(h.server_name) AND n.login = h.login) AS last_login
 FROM holders h"""
 )
+CATCH_UP_LATE_ALERTS_SQL = (
+    _REPLAY_WITH[:-1]
+    + """,
+late_windows AS (
+  SELECT w.window_end, w.instance, w.login, w.client, count(*) AS late_logins
+  FROM windows w JOIN audit a USING (machine_name, log_name, record_id)
+  WHERE a.ingested_at > make_timestamp(((epoch_us(a.time_created) + 300000000) // 240000000) * 240000000) GROUP BY ALL)
+SELECT window_end, """
+    + _ALERT_COLUMNS
+    + f", late_logins FROM wattached JOIN late_windows USING (window_end, instance, login, client) WHERE {_RULE}"
+)
+STREAM_FAILED_LOGIN_BURSTS_SQL = (
+    _with("audit")[:-1]
+    + ",\n"
+    + _FAILED
+    + """,
+w AS (SELECT max(t) - INTERVAL 1 MINUTE AS passed FROM failed),
+steps AS (SELECT login, t, coalesce(t > lag(t) OVER (PARTITION BY login ORDER BY t) + INTERVAL 240 MINUTE, true) AS opens FROM failed),
+runs AS (SELECT login, t, sum(opens::INT) OVER (PARTITION BY login ORDER BY t) AS run FROM steps),
+placed AS (SELECT *, row_number() OVER (PARTITION BY login, run ORDER BY t) AS place, min(t) OVER (PARTITION BY login, run) AS burst_start FROM runs)
+SELECT login, burst_start, 'start' AS event, t AS event_time, place AS failures FROM placed, w WHERE place = 3 AND t <= passed
+UNION ALL
+SELECT login, min(t), 'end', max(t), count(*) FROM runs, w GROUP BY login, run, passed
+HAVING count(*) >= 3 AND max(t) + INTERVAL 240 MINUTE < passed"""
+)
+ACCOUNTS_SHARING_CLIENTS_SQL = (
+    _with("excl")
+    + """, used AS (SELECT DISTINCT login, client FROM excl),
+sizes AS (SELECT login, count(*) AS n FROM used GROUP BY login),
+pairs AS (SELECT a.login AS login_a, b.login AS login_b, count(*) AS shared
+          FROM used a JOIN used b ON a.client = b.client AND a.login < b.login GROUP BY ALL)
+SELECT login_a, login_b, a.n AS clients_a, b.n AS clients_b, shared
+FROM pairs JOIN sizes a ON a.login = login_a JOIN sizes b ON b.login = login_b WHERE shared >= 0.5 * (a.n + b.n - shared)"""
+)
+AUDIT_MESSAGE_TEMPLATES_SQL = (
+    _with("parsed")
+    + """, shaped AS (
+  SELECT *, list_transform(string_split(message, chr(10)), lambda x:
+    CASE WHEN x = '' OR starts_with(lower(x), 'action_id:') THEN x
+         WHEN regexp_full_match(x, '[A-Za-z0-9_]+:') THEN x
+         WHEN regexp_matches(x, '^[A-Za-z0-9_]+:') THEN regexp_extract(x, '^[A-Za-z0-9_]+:') || '*'
+         ELSE '*' END) AS lines
+  FROM audit WHERE message IS NOT NULL),
+named AS (SELECT *, array_to_string(list_filter(lines, lambda x, i: NOT coalesce(x = '*' AND i > 1 AND lines[i - 1] = '*', false)), chr(10)) AS template FROM shaped)
+SELECT template, count(*) AS records, count(p.record_id) AS parsed, count(DISTINCT n.machine_name) AS machines,
+       min(n.time_created) AS first_seen, max(n.time_created) AS last_seen
+FROM named n LEFT JOIN parsed p USING (machine_name, log_name, record_id) GROUP BY template"""
+)
+PEOPLE_ON_SITE_SQL = (
+    _with("kept")
+    + """, days AS (SELECT CAST(d AS DATE) AS day, CAST(d AS DATE) - DATE '1970-01-01' + 492268 AS n FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2028-01-01', INTERVAL 1 DAY) s(d)),
+years AS (SELECT *, 1 + (33 * n + 3) // 12053 AS y FROM days),
+places AS (SELECT *, n - 365 * (y - 1) - (8 * y + 21) // 33 AS k FROM years),
+dates AS (SELECT day, printf('%04d/%02d/%02d', y, CASE WHEN k < 186 THEN k // 31 + 1 ELSE (k - 186) // 30 + 7 END,
+                             CASE WHEN k < 186 THEN k % 31 + 1 ELSE (k - 186) % 30 + 1 END) AS work_date FROM places),
+spans AS (SELECT personnel_id, (day - DATE '1970-01-01') * 1440 AS midnight, min(minute_of_day) AS a,
+                 CASE WHEN min(minute_of_day) = max(minute_of_day) THEN greatest(max(minute_of_day), 1439) ELSE max(minute_of_day) END AS b
+          FROM attendance JOIN dates USING (work_date) WHERE minute_of_day IS NOT NULL GROUP BY ALL),
+present AS (SELECT DISTINCT personnel_id, unnest(range(midnight + a, midnight + b + 1)) AS minute FROM spans),
+counted AS (SELECT minute, count(*) AS people, count(*) FILTER (WHERE personnel_id IN (SELECT personnel_id FROM allow_list)) AS admins FROM present GROUP BY minute),
+minutes AS (SELECT m.minute, coalesce(people, 0) AS people, coalesce(admins, 0) AS admins
+            FROM (SELECT unnest(range(min(minute), max(minute) + 1)) AS minute FROM counted) m LEFT JOIN counted USING (minute)),
+marked AS (SELECT *, coalesce(people <> lag(people) OVER o OR admins <> lag(admins) OVER o, true)::INT AS new FROM minutes WINDOW o AS (ORDER BY minute)),
+stretches AS (SELECT *, sum(new) OVER (ORDER BY minute) AS stretch FROM marked),
+made AS (SELECT epoch_us(login_time) // 60000000 AS minute, count(*) AS n FROM kept GROUP BY ALL)
+SELECT make_timestamp(min(minute) * 60000000) AS from_time, make_timestamp((max(minute) + 1) * 60000000) AS to_time,
+       people, admins, CAST(coalesce(sum(n), 0) AS BIGINT) AS admin_logins
+FROM stretches LEFT JOIN made USING (minute) GROUP BY stretch, people, admins"""
+)

@@ -62,15 +62,19 @@ def scan_audit_events(
     providers=None,
     fmt: str = "parquet",
     dated: bool = False,
+    dates=None,
 ) -> DataFrame:
     """Audit records of the login audit, copies not yet collapsed.
 
     ``time_from`` (inclusive) and ``time_to`` (exclusive) bound ``time_created``; they and
     the record filters are pushed into the file scan. ``dated`` tells that ``path`` is a landed
-    event table, partitioned by ``event_date``: then only the folders of those dates are read.
+    event table, partitioned by ``event_date``: then only the folders of those dates are read, or of
+    the given ``dates`` if there are any.
     """
     schema = schemas.INGESTED_EVENTS if dated else schemas.AUDIT_EVENTS
     df = read_table(spark, path, schema, fmt).where(audit_record_filter(log_name, event_code, providers))
+    if dates is not None:
+        df = df.where((F.col("event_date") if dated else F.to_date("time_created")).isin(list(dates)))
     if dated and time_from is not None:
         df = df.where(F.col("event_date") >= F.lit(to_datetime(time_from).date()))
     if dated and time_to is not None:
@@ -144,11 +148,6 @@ def read_attendance(spark: SparkSession, path: str, first_date=None, last_date=N
     return df
 
 
-def is_purge_marker():
-    """A row that only tells that its batch was purged."""
-    return F.col("id").isNull() & F.col("login_time").isNull() & F.col("login").isNull()
-
-
 def read_logon_records(spark: SparkSession, path: str, instances=None) -> DataFrame:
     """Staged administrator logins; a staging table not created yet gives no rows.
 
@@ -156,7 +155,7 @@ def read_logon_records(spark: SparkSession, path: str, instances=None) -> DataFr
     restricts the rows; on a table partitioned by instance a list prunes whole
     partitions, and a DataFrame becomes a semi-join.
     """
-    df = read_table_or_empty(spark, path, schemas.LOGON_RECORDS).where(~is_purge_marker())
+    df = read_table_or_empty(spark, path, schemas.LOGON_RECORDS)
     if isinstance(instances, DataFrame):
         df = df.join(instances.select("instance").distinct(), "instance", "left_semi")
     elif instances is not None:

@@ -9,9 +9,10 @@ batch job (service-account and non-admin anti-joins against the static tables),
   partitioned by login date and batch; only the record keys of the touched dates are
   read for that check, so a copy delivered hours or days later is stored once without
   keeping every record key in streaming state or rewriting stored days;
-* the rows not stored by any earlier batch are written to an append-only arrivals feed
-  under the batch's own folder, written once per batch id. This feed is the stream of
-  kept logins that downstream streaming jobs read, each record exactly once.
+* the rows not stored by any earlier batch are written to an append-only arrivals feed, one
+  file for each batch. A file appears at once or not at all, so a batch that has one was fed,
+  whatever stopped the job afterwards. This feed is the stream of kept logins that downstream
+  streaming jobs read, each record exactly once.
 
 Both writes are functions of the batch's input and of what earlier batches stored, so a
 batch replayed after a failure produces the same rows again.
@@ -41,10 +42,10 @@ def read_stored_kept_logins(spark: SparkSession, path: str) -> DataFrame:
     return read_table_or_empty(spark, path, STORED_KEPT).select(*schemas.KEPT_COLUMNS)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def _fed(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch's file is there; what a stopped write left behind doesn't count."""
     try:
-        spark.read.text(folder + "/_SUCCESS").limit(1).collect()
-        return True
+        return bool(spark.read.schema(ARRIVALS).parquet(folder).inputFiles())
     except AnalysisException:
         return False
 
@@ -59,8 +60,8 @@ def store_kept_batch(batch: DataFrame, batch_id: int, store_path: str, arrivals_
     new = cut_lineage(rows.join(held, RECORD_KEY, "left_anti"))
 
     folder = f"{arrivals_path.rstrip('/')}/batch={batch_id}"
-    if not _committed(spark, folder):
-        new.write.mode("overwrite").parquet(folder)
+    if not _fed(spark, folder):
+        new.coalesce(1).write.mode("overwrite").parquet(folder)
 
     stored = new.withColumn("batch", F.lit(batch_id).cast("long")).select(*STORED_KEPT.fieldNames())
     overwrite_partitions(stored, store_path, ["login_date", "batch"])

@@ -77,6 +77,11 @@ PAIRS = {
     "admin_session_gaps": (catalog.admin_session_gaps, q.ADMIN_SESSION_GAPS_SQL),
     "audit_silences": (catalog.audit_silences, q.AUDIT_SILENCES_SQL),
     "logins_after_failed_attempts": (catalog.logins_after_failed_attempts, q.LOGINS_AFTER_FAILED_ATTEMPTS_SQL),
+    "catch_up_late_alerts": (catalog.catch_up_late_alerts, q.CATCH_UP_LATE_ALERTS_SQL),
+    "stream_failed_login_bursts": (catalog.stream_failed_login_bursts, q.STREAM_FAILED_LOGIN_BURSTS_SQL),
+    "accounts_sharing_clients": (catalog.accounts_sharing_clients, q.ACCOUNTS_SHARING_CLIENTS_SQL),
+    "audit_message_templates": (catalog.audit_message_templates, q.AUDIT_MESSAGE_TEMPLATES_SQL),
+    "people_on_site": (catalog.people_on_site, q.PEOPLE_ON_SITE_SQL),
     "sysadmin_access_review": (catalog.sysadmin_access_review, q.SYSADMIN_ACCESS_REVIEW_SQL),
 }
 
