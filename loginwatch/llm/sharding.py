@@ -72,11 +72,14 @@ def assign_slots(loads: dict[int, int], shards: int, before: list[int] | None =
 
 
 def store_slot_map(spark: SparkSession, shard_of: list[int], path: str, version: int) -> DataFrame:
-    """Writes one version of the map (``slot``, ``shard``) and reads it back."""
+    """Writes one version of the map (``slot``, ``shard``) and reads it back.
+
+    A version has one file, so it is there or not. What a stopped write left is replaced.
+    """
     listed = F.split(F.lit(",".join(map(str, shard_of))), ",")
     table = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.element_at(listed, F.col("id").cast("int") + 1).cast("int").alias("shard"))
     folder = f"{path}/version={version}"
-    table.coalesce(1).write.parquet(folder)
+    table.coalesce(1).write.mode("overwrite").parquet(folder)
     return spark.read.schema("slot int, shard int").parquet(folder)
 
 

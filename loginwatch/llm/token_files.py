@@ -11,9 +11,10 @@ for (by ``doc_id`` unless told otherwise). At its end are two frames that zstand
 A reader finds a document in these tables and decompresses its frame only. ``zstd -d`` turns a
 file into the plain ids of all its documents. All numbers are little-endian.
 
-Each attempt at writing a file takes a new name, and the list of files names those of the
-attempts that succeeded. So a lost executor leaves a file that nobody reads, and no file that
-is read was written twice.
+Each attempt at writing a file takes a new name. The list of files, a table in the folder
+``files`` beside them, names those of the attempts that succeeded and their order. So a lost
+executor leaves a file that nobody reads, and :func:`stored_token_files` finds a corpus again from
+its folder alone.
 """
 
 from __future__ import annotations
@@ -37,12 +38,13 @@ from tokenizers import Tokenizer
 
 from loginwatch.llm.remembered import Remembered
 from loginwatch.llm.words import SPACED, Words, blocks, distinct_words, find_words
-from loginwatch.session import cut_lineage, new_work_dir
+from loginwatch.session import new_work_dir
 
 END_ID = 1
 SKIP_IDS, SKIP_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CACHE = 400_000
 _MARK = "\x01"
+FILES = "part bigint, name string, documents bigint, tokens bigint"
 
 
 def _drops_case_and_space(tokenizer: Tokenizer) -> bool:
@@ -188,16 +190,17 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     ``folder`` must be shared by all executors (a path, or a URI such as ``hdfs://`` or
     ``s3://``). Each document gets ``end_id`` at its end; a null text is an empty one. Documents
     are sorted by the columns in ``order``, or by ``doc_id`` if there are none; nulls come first,
-    and rows with equal keys are sorted by the text's checksum. The list has ``part`` (the file's place in the order), ``path``, ``documents`` and ``tokens``.
+    and rows with equal keys are sorted by the text's checksum. The list has ``part`` (the file's
+    place in the order), ``path``, ``documents`` and ``tokens``, and is stored with the files.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, path = word_encoder(tokenizer_path), None, f"{folder}/{uuid.uuid4().hex}.zst"
+        encoder, writer, name = word_encoder(tokenizer_path), None, f"{uuid.uuid4().hex}.zst"
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for part in blocks(batch, "text"):
                 if writer is None:
-                    store, place = fs.FileSystem.from_uri(path)
+                    store, place = fs.FileSystem.from_uri(f"{folder}/{name}")
                     store.create_dir(os.path.dirname(place))
                     writer = TokenWriter(store.open_output_stream(place, compression=None), encoder.kind.itemsize)
                 encoded = encoder.encode([t or "" for t in part.column("text").to_pylist()])
@@ -205,21 +208,30 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
-            row = {"part": TaskContext.get().partitionId(), "path": path, "documents": writer.documents, "tokens": writer.tokens}
+            row = {"part": TaskContext.get().partitionId(), "name": name, "documents": writer.documents, "tokens": writer.tokens}
             yield pa.RecordBatch.from_pylist([row])
 
     named = {f"order_{i}": column for i, column in enumerate(order)}
-    keys = list(named) or ["doc_id"]
+    # The checksum parts rows with equal keys, such as those without an id.
+    keys = [*(named or ["doc_id"]), F.crc32("text")]
     ordered = (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *(column.alias(key) for key, column in named.items()))
-        .repartitionByRange(*keys).sortWithinPartitions(*keys, F.crc32("text")).select("doc_id", "text")
+        .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     )
-    return cut_lineage(ordered.mapInArrow(run, "part bigint, path string, documents bigint, tokens bigint"))
+    ordered.mapInArrow(run, FILES).write.parquet(f"{folder}/files")
+    return stored_token_files(docs.sparkSession, folder)
+
+
+def stored_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of the token files in ``folder``, wherever that lies now."""
+    files = spark.read.schema(FILES).parquet(f"{folder}/files")
+    return files.select("part", F.concat(F.lit(f"{folder}/"), "name").alias("path"), "documents", "tokens")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """What the listed files hold: ``doc_id``, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``ids_crc32`` (of the ids as 32-bit integers), one row for each document."""
+    """What the listed files hold, one row for each document: ``doc_id``, ``start`` (ids of all
+    documents before it), ``n_tokens``, ``ids_crc32`` (of the ids as 32-bit integers), ``path`` and
+    ``number`` (the document's place in that file, from 0)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,14 +241,16 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     reader, start, rows = TokenReader(source), file["first"], []
                     for number, doc_id in enumerate(reader.doc_ids):
                         ids = reader.read(number)
-                        rows.append({"doc_id": doc_id, "start": start, "n_tokens": len(ids), "ids_crc32": zlib.crc32(ids.tobytes())})
+                        rows.append({"doc_id": doc_id, "start": start, "n_tokens": len(ids), "ids_crc32": zlib.crc32(ids.tobytes()), "path": file["path"], "number": number})
                         start += len(ids)
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "n_tokens", "ids_crc32")]))
+                yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
+    numbers = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    kinds = pa.schema([*((c, pa.int64()) for c in numbers), ("path", pa.string()), ("number", pa.int64())])
     # One row for each file: a short list, whatever the files hold.
     first = F.sum("tokens").over(W.orderBy("part")) - F.col("tokens")
     listed = files.withColumn("first", first).repartition(max(1, files.count()))
-    return listed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return listed.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, path string, number bigint")
 
 
 def encode_documents(docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
@@ -247,4 +261,4 @@ def encode_documents(docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Token files of the ``documents`` table, read back."""
-    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet")).drop("path", "number")

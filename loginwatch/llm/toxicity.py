@@ -6,8 +6,10 @@ pairs that are worse together than alone, such as an insult and the name of a gr
 needs no weight for each pair.
 
 The model learns from at most ``MOST`` labelled documents of each class, so it has one size
-for any corpus. Words in fewer than ``LEAST_DOCS`` of them are left out. Scoring covers every
-word of every text.
+for any corpus; pairs are looked for in ``PAIR_DOCS`` of them. Words in fewer than ``LEAST_DOCS`` are
+left out. Scoring covers every
+word of every text. Repeated rows are scored alike; a labelled document that comes several times
+is learnt from as often.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ MOST = 6000
 LEAST_DOCS = 3
 FACTORS = 4
 EPOCHS = 100
+PAIR_DOCS = 4000
+PAIR_BLOCK = 1024
 
 
 class Model(NamedTuple):
@@ -57,23 +61,66 @@ def _predict(bias: float, weights: np.ndarray, factors: np.ndarray, term: np.nda
     return 1 / (1 + np.exp(-np.clip(raw, -30, 30))), total
 
 
+def _surprise(bad: np.ndarray, every: np.ndarray, share: float | np.ndarray) -> np.ndarray:
+    """Likelihood ratio of ``bad`` of ``every`` documents being toxic, against a ``share`` of them."""
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    return 2 * (part(bad, every * share) + part(every - bad, every * (1 - share)))
+
+
 def _telling(bad: np.ndarray, every: np.ndarray, share: float) -> np.ndarray:
     """Words whose documents are toxic too often, or too seldom, for chance.
 
     A likelihood-ratio test against the overall share. Its bound grows with the number of
     words tested, so that about one passes by chance.
     """
-    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
-    ratio = 2 * (part(bad, every * share) + part(every - bad, every * (1 - share)))
     tests = np.log(max(len(every), 3))
-    return ratio > 2 * tests - np.log(4 * np.pi * tests)
+    return _surprise(bad, every, share) > 2 * tests - np.log(4 * np.pi * tests)
+
+
+def _in_telling_pairs(term: np.ndarray, owner: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Words that, together with some other word, tell more than either does alone.
+
+    The documents with both words are held against the share of label 1 among those with one of
+    them, for each of the two. Words are compared in blocks, so memory doesn't grow with their
+    square. A word in too few documents can't pass and is left out before.
+    """
+    every, bad = np.bincount(term, minlength=size), np.bincount(term, labels[owner], size)
+    tests = 2 * np.log(max(size, 3))
+    bound = 2 * tests - np.log(4 * np.pi * tests)
+    # Where chance gives label 1 (or 0) to half of the documents, this many must agree.
+    common = np.flatnonzero(every >= bound / (2 * np.log(2)))
+    place = np.full(size, -1)
+    place[common] = np.arange(len(common))
+    share, found = bad[common] / every[common], np.zeros(size, bool)
+    kept = place[term] >= 0
+    column, row = place[term[kept]], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+
+    def block(at: int) -> np.ndarray:
+        lo, hi = np.searchsorted(column, [at, at + PAIR_BLOCK])
+        out = np.zeros((len(labels), min(PAIR_BLOCK, len(common) - at)), np.float32)
+        out[row[lo:hi], column[lo:hi] - at] = 1
+        return out
+
+    for i in range(0, len(common), PAIR_BLOCK):
+        left = block(i)
+        left_bad = left[labels == 1]
+        for j in range(i, len(common), PAIR_BLOCK):
+            right = left if i == j else block(j)
+            both, both_bad = left.T @ right, left_bad.T @ right[labels == 1]
+            a, b = np.nonzero(both >= bound / (2 * np.log(2)))
+            n, n_bad = both[a, b].astype(float), both_bad[a, b].astype(float)
+            telling = (i + a != j + b) & (_surprise(n_bad, n, share[i + a]) > bound) & (_surprise(n_bad, n, share[j + b]) > bound)
+            found[common[i + a[telling]]] = found[common[j + b[telling]]] = True
+    return found
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray) -> Model:
     """Learns from the distinct word hashes of each document.
 
-    Words that don't tell the classes apart are left out; gradient steps on all documents fit the
-    weights and vectors of the others together.
+    Words that don't tell the classes apart, alone or in a pair, are left out; gradient steps on
+    all documents fit the weights and vectors of the others together.
     Without both classes, the score is the share of label 1.
     """
     n = len(documents)
@@ -89,9 +136,10 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Model:
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / n  # both classes count alike
     bad = np.bincount(term, labels[owner], size)
     every = np.bincount(term, minlength=size)
-    weights = _telling(bad, every, labels.mean()).astype(float)
-    factors = np.random.default_rng(0).normal(0, 0.01, (size, FACTORS)) * (weights != 0)[:, None]
-    used = weights != 0
+    step = -(-n // PAIR_DOCS)
+    near = owner % step == 0
+    used = _telling(bad, every, labels.mean()) | _in_telling_pairs(term[near], owner[near] // step, labels[::step], size)
+    factors = np.random.default_rng(0).normal(0, 0.01, (size, FACTORS))
     keep = used[term]
     term, owner = (np.cumsum(used) - 1)[term[keep]], owner[keep]
     terms, weights, factors = terms[used], np.zeros(int(used.sum())), factors[used]

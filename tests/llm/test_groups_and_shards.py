@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -169,3 +170,17 @@ def test_a_stored_map_is_edited(spark, workdir):
         maps.append({r.slot: r.shard for r in stored})
     moved = [sum(a[s] != b[s] for s in a) for a, b in zip(maps, maps[1:], strict=False)]
     assert len(maps[0]) == sharding.SLOTS and moved[0] == 0 < moved[1] < sharding.SLOTS / 8
+
+
+def test_half_written_slot_map_is_replaced(spark, workdir):
+    docs = spark.createDataFrame([(i, "x" * i) for i in range(50)], "doc_id bigint, text string")
+    os.makedirs(f"{workdir}/map/version=1/_temporary/0")
+    assert sharding.deal_to_shards(docs, 3, f"{workdir}/map").count() == 50
+    os.makedirs(f"{workdir}/map/version=2/_temporary/0")
+    assert sharding.deal_to_shards(docs, 3, f"{workdir}/map").count() == 50
+
+
+def test_rows_without_an_id_spread_over_cells_and_files(spark):
+    docs = spark.createDataFrame([(None, "a", f"word {i}") for i in range(2000)], "doc_id bigint, source string, text string")
+    assert docs.select(mixing.shuffled() % mixing.CELLS).distinct().count() > 1000
+    assert mixing.mixing_plan(docs).count() == 2000

@@ -6,6 +6,7 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from loginwatch.llm import chat, language, mixing, token_files, toxicity
+from loginwatch.llm import chat, labelled, language, mixing, token_files, toxicity
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -52,6 +53,29 @@ def test_factors_learn_a_pair():
     assert max(low, low_too) < 0.5 < high
 
 
+@pytest.mark.parametrize("alone", [0.5, 0.65])
+def test_pair_is_found_among_thousands_of_words(alone):
+    """A word (neutral, or a mild insult) that is bad only with another one, which is neutral."""
+    rng = np.random.default_rng(3)
+    docs, labels = [], []
+    for _ in range(3000):
+        a, b = rng.random(2) < 0.4
+        bad = rng.random() < 0.97 if a and b else rng.random() < (alone - 0.4 * 0.97) / 0.6 if a else rng.random() < 0.19 if b else rng.random() < 0.5
+        docs.append(np.unique(np.concatenate(([1] * int(a), [2] * int(b), 10 + rng.integers(4000, size=60)))).astype(np.uint64))
+        labels.append(float(bad))
+    model = toxicity.fit(docs, np.array(labels))
+    assert {1, 2} <= set(model.terms.tolist()) and len(model.terms) < 40
+    only_a, only_b, both = model.score(np.array([1, 2, 1, 2], np.uint64), np.array([0, 1, 2, 2]), 3)
+    assert both > 0.8 and only_b < 0.5 and both > only_a + 0.2
+
+
+def test_sample_takes_the_same_rows_of_each_value(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 100 = 0, 'rare', 'hot') AS lang", "'x' AS range")
+    got = [sorted(labelled.sample_rows(rows.repartition(n), "lang", 500).collect()) for n in (3, 7)]
+    assert got[0] == got[1] and Counter(r.lang for r in got[0]) == {"hot": 500, "rare": sum(zlib.crc32(str(i).encode()) % 5 > 0 for i in range(0, 20_000, 100))}
+    assert rows.columns == ["doc_id", "lang", "range"]
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_toxicity_without_both_classes(spark, labels):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id bigint, text string")
@@ -144,12 +168,17 @@ def test_token_files_round_trip(spark, workdir):
     assert len(got) == len(rows) and {(r.doc_id, r.ids_crc32) for r in got} == want
     assert [r.doc_id for r in got] == sorted((i for i, *_ in rows), key=lambda i: (i is not None, i))
     assert [r.start for r in got] == [sum(x.n_tokens for x in got[:i]) for i in range(len(got))]
+    # A later session finds the files again, whatever else lies beside them.
+    with open(f"{workdir}/tokens/stopped.zst", "wb") as left:
+        left.write(b"half a file")
+    found = sorted(token_files.read_token_files(token_files.stored_token_files(spark, f"file://{workdir}/tokens")).collect(), key=lambda r: r.start)
+    assert found == got and {r.path for r in got} == {r.path for r in files.collect()}
     assert token_files.read_token_files(token_files.write_token_files(docs.limit(0), WORD_BPE, f"file://{workdir}/none")).count() == 0
 
 
 def test_stored_tokens_keep_the_training_order(spark, workdir):
     rows = [(i, "ab"[i % 2], f"w{i} " * (1 + i % 5)) for i in range(200)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").withColumn("_metadata", F.lit(1))
     corpus_pipeline.mixed_documents(spark, docs, workdir).write.parquet(f"{workdir}/mixed")
     stored = spark.read.parquet(f"{workdir}/mixed")
     got = sorted(corpus_pipeline.stored_tokens(spark, stored, workdir).collect(), key=lambda r: r.start)
