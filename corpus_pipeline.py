@@ -38,8 +38,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def stored_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token files of the stored documents, in the order in which they are stored, and what they hold."""
-    return encode_documents(docs, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
+    """Token files of the stored documents, in the order in which they are stored, and where each lies in them."""
+    place = docs.metadataColumn("_metadata")
+    part = F.regexp_extract(place["file_name"], r"part-(\d+)", 1).cast("bigint")
+    return encode_documents(docs, [part, place["row_index"]])
 
 
 STAGES = [
