@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from loginwatch.functions import calendar, names, patterns
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
-from loginwatch.plans import client_summaries, detection, investigations, late, message_templates, rate_changes, reports, shared_clients, site_presence
+from loginwatch.plans import client_summaries, detection, intrusion, investigations, late, message_templates
+from loginwatch.plans import proposals, rate_changes, reports, shared_clients, site_presence
 from loginwatch.plans.tables import FleetTables
 from loginwatch.session import cut_lineage, new_work_dir
 from loginwatch.sources import readers, sinks
@@ -132,8 +133,7 @@ def ingest_audit_events(spark, base):
 
 def within_lookback(spark, base):
     """Audit records logged in the 1,440 minutes before the report time."""
-    start, end = events.lookback_bounds(REPORT_AS_OF, REPORT_MINUTES)
-    return _t(spark, base).audit_scan(time_from=start, time_to=end).dropDuplicates(RECORD_KEY)
+    return events.within_lookback(_t(spark, base).audit_scan(), REPORT_AS_OF, REPORT_MINUTES).dropDuplicates(RECORD_KEY)
 
 
 def successful_logins(spark, base):
@@ -633,3 +633,18 @@ def people_on_site(spark, base):
     """People and administrators on site at any time, and the administrator logins made meanwhile."""
     t = _t(spark, base)
     return site_presence.people_on_site(t.attendance(), t.allow_list(), whole_period_kept(t))
+
+
+def propose_allow_list_entries(spark, base):
+    """Entries that would admit known administrators where they log in, and the alerts each would save."""
+    t = _t(spark, base)
+    return proposals.propose_allow_list_entries(whole_period_kept(t), t.allow_list(), t.attendance())
+
+
+def trace_compromised_client(spark, base):
+    """What an intruder on the machine of the first login could have reached since then."""
+    logins = cut_lineage(normalized_logins(_t(spark, base)))
+    first = logins.groupBy("login_time").agg(F.min("client").alias("client")).orderBy("login_time").first()
+    if first is None:
+        return spark.createDataFrame([], "kind string, name string, reached_at timestamp_ntz")
+    return intrusion.trace_compromised_client(logins, first["client"], first["login_time"])

@@ -137,15 +137,21 @@ def window_summaries(kept: DataFrame, length: int = REPLAY_LENGTH, slide: int =
 def attach_visible_presence(summaries: DataFrame, allow_list: DataFrame, attendance: DataFrame) -> DataFrame:
     """Window summaries matched to the allow-list, with the presence each run could see.
 
-    ``summaries`` are login summaries carrying ``window_end``. A run only sees punches
+    The matched summaries feed both sides of a join, so they are materialised once (they are
+    aggregated, hence small) instead of recomputing the whole chain from the audit scan for each.
+    """
+    return attach_run_presence(cut_lineage(presence.with_login_clock(detect.match_allow_list(summaries, allow_list))), attendance)
+
+
+def attach_run_presence(matched: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Window summaries of known persons (``personnel_id``) with the presence each run could see.
+
+    ``matched`` are login summaries carrying ``window_end`` and the login clock. A run only sees punches
     made by its end, so presence is aggregated per run from the visible raw punches
     rather than from the finished attendance table. The aggregation runs on distinct
     (person, run, date span) keys and is joined back, so repeated allow-list matches
-    stay repeated. The matched summaries feed both sides of that join, so they are
-    materialised once (they are aggregated, hence small) instead of recomputing the
-    whole chain from the audit scan for each side.
+    stay repeated.
     """
-    matched = cut_lineage(presence.with_login_clock(detect.match_allow_list(summaries, allow_list)))
     span_keys = ["personnel_id", "window_end", "start_jalali", "finish_jalali"]
     keys = cut_lineage(presence.with_run_clock(presence.span_dates(matched, span_keys), "window_end"))
     punches = presence.punch_time(attendance)

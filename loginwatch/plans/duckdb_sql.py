@@ -586,3 +586,22 @@ SELECT make_timestamp(min(minute) * 60000000) AS from_time, make_timestamp((max(
        people, admins, CAST(coalesce(sum(n), 0) AS BIGINT) AS admin_logins
 FROM stretches LEFT JOIN made USING (minute) GROUP BY stretch, people, admins"""
 )
+# The replay with the proposed entries as its only allow-list.
+PROPOSE_ALLOW_LIST_ENTRIES_SQL = (
+    _with("kept", "allow", "punches")[:-1].replace("allow AS (", "listed AS (")
+    + r""",
+places AS (
+  SELECT login, client, count(DISTINCT CAST(login_time AS DATE)) AS login_days FROM kept k
+  WHERE login IN (SELECT login FROM listed)
+    AND NOT EXISTS (SELECT 1 FROM listed a WHERE a.login = k.login AND regexp_full_match(k.client, a.rx)) GROUP BY ALL),
+allow AS (SELECT DISTINCT p.login, a.personnel_id, '(?s)' || regexp_escape(p.client) AS rx
+          FROM places p JOIN listed a ON a.login = p.login WHERE a.personnel_id IS NOT NULL),
+"""
+    + _REPLAY
+    + f""",
+alerts AS (SELECT login, client, count(*) AS alerts FROM wstats GROUP BY ALL),
+remaining AS (SELECT login, client, personnel_id, count(*) AS n FROM wattached WHERE {_RULE} GROUP BY ALL)
+SELECT DISTINCT p.login, p.client, a.personnel_id, p.login_days, s.alerts, coalesce(r.n, 0) AS alerts_left
+FROM places p JOIN allow a ON a.login = p.login JOIN alerts s ON s.login = p.login AND s.client = p.client
+LEFT JOIN remaining r ON r.login = p.login AND r.client = p.client AND r.personnel_id = a.personnel_id"""
+)

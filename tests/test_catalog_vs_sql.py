@@ -81,6 +81,7 @@ PAIRS = {
     "stream_failed_login_bursts": (catalog.stream_failed_login_bursts, q.STREAM_FAILED_LOGIN_BURSTS_SQL),
     "accounts_sharing_clients": (catalog.accounts_sharing_clients, q.ACCOUNTS_SHARING_CLIENTS_SQL),
     "audit_message_templates": (catalog.audit_message_templates, q.AUDIT_MESSAGE_TEMPLATES_SQL),
+    "propose_allow_list_entries": (catalog.propose_allow_list_entries, q.PROPOSE_ALLOW_LIST_ENTRIES_SQL),
     "people_on_site": (catalog.people_on_site, q.PEOPLE_ON_SITE_SQL),
     "sysadmin_access_review": (catalog.sysadmin_access_review, q.SYSADMIN_ACCESS_REVIEW_SQL),
 }
