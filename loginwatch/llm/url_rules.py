@@ -35,10 +35,15 @@ RULES = (
 )
 
 
+def lower_host(host: Column) -> Column:
+    """``host`` with A-Z lower-cased and all other letters as they are."""
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_of(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased."""
     host = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit(""))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return lower_host(host)
 
 
 def path_of(url: Column) -> Column:
@@ -135,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         "key", F.lit(1).alias("kind"), "page_id", "host", "path", F.lit(None).cast("string").alias("verdict"),
     )
     # The last key of a rule's interval: nothing sorts after the highest character.
-    keyed = rules.select("verdict", F.lower("host").alias("host"), "path").withColumn("key", host_key(F.col("host")))
+    keyed = rules.select("verdict", lower_host(F.col("host")).alias("host"), "path").withColumn("key", host_key(F.col("host")))
     opened = keyed.withColumn("span", span("key", F.concat("key", F.lit("\U0010ffff")))).select(
         F.explode(F.sequence("span.low", "span.high")).alias("part"), "key", F.lit(0).alias("kind"),
         F.lit(None).cast(urls.schema["page_id"].dataType).alias("page_id"), "host", "path", "verdict",
