@@ -7,9 +7,8 @@ needs no weight for each pair.
 
 The model learns from at most ``MOST`` labelled documents of each class, so it has one size
 for any corpus; pairs are looked for in ``PAIR_DOCS`` of them. Words in fewer than ``LEAST_DOCS`` are
-left out. Scoring covers every
-word of every text. Repeated rows are scored alike; a labelled document that comes several times
-is learnt from as often.
+left out. Scoring covers every word of every text. Repeated rows are scored alike; a labelled
+document that comes several times is learnt from as often.
 """
 
 from __future__ import annotations
