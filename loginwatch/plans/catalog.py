@@ -18,7 +18,7 @@ from loginwatch.functions import calendar, names, patterns
 from loginwatch.operators import detect, events, identity, presence
 from loginwatch.operators.windows import lookback_windows
 from loginwatch.plans import client_summaries, detection, intrusion, investigations, late, message_templates
-from loginwatch.plans import proposals, rate_changes, reports, shared_clients, site_presence
+from loginwatch.plans import proposals, rate_changes, reports, routes, shared_clients, site_presence
 from loginwatch.plans.tables import FleetTables
 from loginwatch.session import cut_lineage, new_work_dir
 from loginwatch.sources import readers, sinks
@@ -648,3 +648,8 @@ def trace_compromised_client(spark, base):
     if first is None:
         return spark.createDataFrame([], "kind string, name string, reached_at timestamp_ntz")
     return intrusion.trace_compromised_client(logins, first["client"], first["login_time"])
+
+
+def usual_instance_sequences(spark, base):
+    """Orders of instances that lie in at least one in a hundred daily routes of possible administrators."""
+    return routes.usual_instance_sequences(whole_period_kept(_t(spark, base)), percent=1)

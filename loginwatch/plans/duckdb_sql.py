@@ -605,3 +605,18 @@ SELECT DISTINCT p.login, p.client, a.personnel_id, p.login_days, s.alerts, coale
 FROM places p JOIN allow a ON a.login = p.login JOIN alerts s ON s.login = p.login AND s.client = p.client
 LEFT JOIN remaining r ON r.login = p.login AND r.client = p.client AND r.personnel_id = a.personnel_id"""
 )
+USUAL_INSTANCE_SEQUENCES_SQL = (
+    _with("kept")[:-1]
+    + """,
+visits AS (SELECT login, login_time::DATE AS day, instance, min(login_time) AS t FROM kept GROUP BY ALL),
+routes AS (SELECT login, day, list(instance ORDER BY t, instance) AS route FROM visits GROUP BY ALL),
+parts AS (
+  SELECT login, list_transform(list_filter(range(1, len(route) + 1), lambda i: (m >> (i - 1)) & 1 = 1), lambda i: route[i]) AS instances
+  FROM (SELECT login, route, unnest(range(1 << len(route))) AS m FROM routes)),
+usual AS (
+  SELECT instances, count(*) AS routes, count(DISTINCT login) AS logins FROM parts WHERE len(instances) > 1
+  GROUP BY instances HAVING 100 * count(*) >= (SELECT count(*) FROM routes))
+SELECT * FROM usual u WHERE NOT EXISTS (
+  SELECT 1 FROM usual l WHERE l.routes = u.routes AND len(l.instances) > len(u.instances)
+    AND list_filter(l.instances, lambda x: list_contains(u.instances, x)) = u.instances)"""
+)

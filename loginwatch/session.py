@@ -56,3 +56,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Adds ``df`` to the table at ``path`` and returns that table.
+
+    For loops that join their own results: a checkpoint keeps the size that Spark guessed for its
+    plan, and such guesses multiply with every join; a table has its real size.
+    """
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

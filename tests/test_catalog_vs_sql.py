@@ -83,6 +83,7 @@ PAIRS = {
     "audit_message_templates": (catalog.audit_message_templates, q.AUDIT_MESSAGE_TEMPLATES_SQL),
     "propose_allow_list_entries": (catalog.propose_allow_list_entries, q.PROPOSE_ALLOW_LIST_ENTRIES_SQL),
     "people_on_site": (catalog.people_on_site, q.PEOPLE_ON_SITE_SQL),
+    "usual_instance_sequences": (catalog.usual_instance_sequences, q.USUAL_INSTANCE_SEQUENCES_SQL),
     "sysadmin_access_review": (catalog.sysadmin_access_review, q.SYSADMIN_ACCESS_REVIEW_SQL),
 }
 
