@@ -52,31 +52,62 @@ def admin_fleet_sweeps(kept: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+def _attempt_changes(failed: DataFrame, span: int) -> DataFrame:
+    """Per account and block of ``span`` seconds, how the attempts and clients that count change.
+
+    An attempt counts from the second after it for ``span`` seconds. A client counts once, so its
+    time ends early if it tries again. ``expires`` is the last second in which an attempt counts.
+    """
+    keys = ["instance", "login", "block"]
+    block = F.floor(F.col("at") / span)
+    attempts = (
+        failed.groupBy("instance", "login", "client", _second("login_time").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .withColumn("again", F.lead("at").over(Window.partitionBy(*keys, "client").orderBy("at")))
+    )
+    expires = F.col("at") + span
+    change = lambda second, tries, clients, last=None: F.struct(
+        second.alias("second"), tries.cast("long").alias("tries"), F.lit(clients).cast("long").alias("clients"), F.lit(last).cast("long").alias("expires")
+    )
+    changes = F.array(
+        change(F.col("at") + 1, F.col("n"), 1),
+        change(F.least("again", expires) + 1, F.lit(0), -1),
+        change(expires + 1, -F.col("n"), 0),
+        change(expires, F.lit(0), 0, last=expires),
+    )
+    return (
+        attempts.select(*keys, F.explode(changes).alias("c")).groupBy(*keys, "c.second")
+        .agg(F.sum("c.tries").alias("tries"), F.sum("c.clients").alias("clients"), F.max("c.expires").alias("expires"))
+    )
+
+
 def logins_after_failed_attempts(kept: DataFrame, failed: DataFrame, minutes: int = 5) -> DataFrame:
     """Kept logins with failed attempts on the same instance and account in the ``minutes`` before.
 
     An attempt in the same second as the login does not count. Attempts are given to their own
-    block of time and the next, so a login finds all of its attempts in its own block.
+    block of time and the next, so a login finds all of its attempts in its own block. There,
+    running sums tell what counts at each second, so an account under constant attack costs one
+    pass over its seconds however long the look-back is.
     """
     span = minutes * 60
     account = ["instance", "login"]
     kept = cut_lineage(kept)  # used for the search and for the result
-    block = F.floor(F.col("second") / span)
-    attempts = (
-        failed.groupBy(*account, _second("login_time").alias("second"))
-        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("client").alias("clients"), F.min("login_time").alias("attempt_time"))
-        .withColumn("block", F.explode(F.array(block, block + 1)))
-    )
-    times = kept.select(*account, "login_time", _second("login_time").alias("second")).distinct().withColumn("block", block)
-    before = Window.partitionBy(*account, "block").orderBy("second").rangeBetween(-span, -1)
-    found = times.unionByName(attempts, allowMissingColumns=True).select(
-        *account,
-        "login_time",
-        F.sum("n").over(before).alias("failures"),
-        F.min("attempt_time").over(before).alias("first_failure"),
-        _distinct_in("clients", before).alias("failed_clients"),
+    second = _second("login_time")
+    times = kept.select(*account, "login_time", second.alias("second"), F.floor(second / span).alias("block")).distinct()
+    in_block = Window.partitionBy(*account, "block")
+    so_far = in_block.orderBy("second").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_now = in_block.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        times.unionByName(_attempt_changes(failed, span), allowMissingColumns=True)
+        .select(
+            *account,
+            "login_time",
+            F.sum("tries").over(so_far).alias("failures"),
+            from_epoch_micros((F.min("expires").over(from_now) - span) * MICROS_PER_SECOND).alias("first_failure"),
+            F.sum("clients").over(so_far).alias("failed_clients"),
+        )
+        .where(F.col("login_time").isNotNull() & (F.col("failures") > 0))
     )
-    found = found.where(F.col("login_time").isNotNull() & (F.col("failures") > 0))
     return kept.join(found, [*account, "login_time"]).select(*kept.columns, "failures", "first_failure", "failed_clients")
 
 
