@@ -44,6 +44,16 @@ def test_overlap_equals_plain_search(spark):
     )
 
 
+def test_common_phrases_bring_no_rows_together(spark):
+    phrase = "these eight words are part of every text"
+    text = lambda i, side: f"{side}{i} {phrase} {side}{i}"
+    items = spark.createDataFrame([(i, text(i, "item")) for i in range(100)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, text(i, "doc")) for i in range(100)] + [(100, "so " + text(7, "item"))], "key bigint, text string")
+    marks = decontamination.benchmark_marks(items)
+    assert [r.key for r in decontamination.document_prints(docs, marks).collect() if r.prints] == [100]
+    assert [tuple(r) for r in decontamination.benchmark_overlap(docs, items).where("contaminated").collect()] == [(100, 11, 10, ["7"], True)]
+
+
 def test_overlap_without_rows(spark):
     none = spark.createDataFrame([], "key bigint, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")
