@@ -8,7 +8,8 @@ Piece probabilities are learnt by expectation maximization: a forward and a back
 count how often each piece is used, over all ways to cut the training words. Training takes
 at most ``MOST_DOCS`` documents of each language, and their ``MOST_WORDS`` commonest words.
 
-All passes run on many words at once, grouped by length.
+All passes run on many words at once, grouped by length. Runs of more than ``STRETCH`` letters
+are scored stretch by stretch, so memory doesn't grow with them, and are not learnt from.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MOST_DOCS = 500
 MOST_WORDS = 10_000
 ROUNDS = 4
 LONGEST_PIECE = 16
+STRETCH = 1_000
 SPACE = "▁"
 # The share of all piece probability that every character has by itself, known or not.
 FLOOR = 1e-7
@@ -80,14 +82,18 @@ class Lattice:
                 if b > a:
                     self.arcs[start[a] + length].append((int(start[a]), word[a:b], piece[a:b]))
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
+    def forward(self, chances: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
         """For each prefix and word, the logarithm of the sum over all cuts. ``chances``: a row
-        for each piece; columns are languages.
+        for each piece; columns are languages. ``known``: the results of the first prefixes, if
+        the words are later stretches of longer ones.
 
         Sums are taken relative to the prefix before, so words of any length keep their precision.
         """
         total = np.zeros((self.size + 1, self.words, chances.shape[1]))
-        for end in range(1, self.size + 1):
+        first = 1 if known is None else len(known)
+        if known is not None:
+            total[:first] = known
+        for end in range(first, self.size + 1):
             last = total[end - 1]
             step = np.full_like(last, FLOOR)
             for start, word, piece in self.arcs[end]:
@@ -137,7 +143,12 @@ class Model(NamedTuple):
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
         for at, same in by_length(words):
-            out[at] = Lattice(same, self.hashes).forward(self.chances)[-1]
+            known = None
+            # No piece reaches back over more than the letters that two stretches share.
+            for start in range(0, max(1, len(same[0]) - LONGEST_PIECE), STRETCH - LONGEST_PIECE):
+                stretches = [word[start : start + STRETCH] for word in same]
+                known = Lattice(stretches, self.hashes).forward(self.chances, known)[-LONGEST_PIECE - 1 :]
+            out[at] = known[-1]
         return out
 
 
@@ -166,7 +177,7 @@ def train_languages(docs: DataFrame, vocabulary: str) -> Model:
     # A few hundred short rows for each language.
     counted = (
         docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
-        .select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count()
+        .select("lang", F.explode(words("text")).alias("word")).where(F.length("word") <= STRETCH).groupBy("lang", "word").count()
         .withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word"))).where(F.col("rank") <= MOST_WORDS)
     )
     told: dict[str, dict[str, int]] = {}

@@ -113,6 +113,16 @@ def test_long_words_count_to_their_end():
     assert abs(scores[0, 0] - scores[0, 1]) > 500
 
 
+def test_stretches_score_like_whole_words(monkeypatch):
+    pieces = language.read_pieces(PIECES)
+    model = language.fit(pieces, {"de": {"▁schung": 3, "▁ein": 5}, "fr": {"▁eauque": 3, "▁ment": 5}})
+    rng = random.Random(12)
+    words = ["▁" + "".join(rng.choice("schungeaumt") for _ in range(n)) for n in [*range(70), 300]]
+    whole = model.word_scores(words)
+    monkeypatch.setattr(language, "STRETCH", 24)
+    assert np.allclose(model.word_scores(words), whole, rtol=1e-12)
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(10)
     parts = {"en": ["the", "ing", "tion", "and", "wh"], "de": ["sch", "ung", "ein", "keit", "ü"], "fr": ["eau", "que", "ment", "é", "ou"]}
