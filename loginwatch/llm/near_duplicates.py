@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginwatch.llm.rows import stored, without
+from loginwatch.llm.rows import Scratch, stored, without
 from loginwatch.llm.words import SPACED, blocks, find_words, gram_hashes, mix
 from loginwatch.session import cut_lineage
 
@@ -240,7 +240,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+def _join_groups(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Groups after merging those that a link connects; each is named by its smallest id.
 
     Every group hooks onto its smallest neighbour and then follows the chain of hooks to
@@ -252,13 +252,13 @@ def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
         .where("x != y").select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("e"))
         .select("e.x", "e.y").distinct()
     )
-    edges = stored(edges)
+    edges = scratch.store(edges)
     moves = None
     while not edges.isEmpty():
-        hooks = stored(edges.groupBy("x").agg(F.min("y").alias("y")).select("x", F.least("x", "y").alias("y")))
+        hooks = scratch.store(edges.groupBy("x").agg(F.min("y").alias("y")).select("x", F.least("x", "y").alias("y")))
         while True:
             after = hooks.select(F.col("x").alias("y"), F.col("y").alias("z"))
-            jumped = stored(hooks.join(after, "y").select("x", F.col("z").alias("y"), (F.col("z") != F.col("y")).alias("moved")))
+            jumped = scratch.store(hooks.join(after, "y").select("x", F.col("z").alias("y"), (F.col("z") != F.col("y")).alias("moved")))
             hooks = jumped.select("x", "y")
             if jumped.where("moved").isEmpty():
                 break
@@ -266,14 +266,14 @@ def _join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
         moves = to if moves is None else (
             moves.join(to.toDF("to", "next"), "to", "left").select("x", F.coalesce("next", "to").alias("to"))
         )
-        moves = stored(moves)
-        edges = stored(
+        moves = scratch.store(moves)
+        edges = scratch.store(
             edges.join(to, "x").select(F.col("to").alias("p"), "y").join(to.toDF("y", "q"), "y")
             .where("p != q").select(F.col("p").alias("x"), F.col("q").alias("y")).distinct()
         )
     if moves is None:
         return groups
-    return stored(
+    return scratch.store(
         groups.join(moves.toDF("group", "to"), "group", "left").select("id", F.coalesce("to", "group").alias("group"), "sketch")
     )
 
@@ -285,8 +285,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Reads only ``doc_id`` and ``text``; other columns may have any name. A text that is
     null or has no word is linked with nothing. Rows with the same ``doc_id`` are separate
     documents; rows with equal texts are linked like any other. Null ids never name a
-    group that has another id.
+    group that has another id. The tables that the rounds store are removed at the end.
     """
+    with Scratch(docs.sparkSession) as scratch:
+        return stored(_grouped(docs, scratch))
+
+
+def _grouped(docs: DataFrame, scratch: Scratch) -> DataFrame:
     described = cut_lineage(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.unhex(F.md5("text")).alias("text_key"), "text")
         .mapInArrow(_describe, _SETS)
@@ -323,11 +328,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = cut_lineage(with_texts(named).mapInArrow(_verify, "a bigint, b bigint"))
         if links.isEmpty():
             break
-        groups = _join_groups(groups, links)
+        groups = _join_groups(groups, links, scratch)
     dealt = _blocks_for_all_pairs(members.join(groups, "id")).select("bucket", "block", "id", "group", "sketch")
     alike = cut_lineage(by_block(dealt).mapInArrow(_lookalikes, "bucket bigint, block bigint, id bigint, group bigint"))
     left = by_block(alike.join(texts, "id")).select("bucket", "block", "id", "group", "text").mapInArrow(_link, "a bigint, b bigint")
-    groups = _join_groups(groups, cut_lineage(with_texts(left.distinct()).mapInArrow(_verify, "a bigint, b bigint")))
+    groups = _join_groups(groups, cut_lineage(with_texts(left.distinct()).mapInArrow(_verify, "a bigint, b bigint")), scratch)
     named_by = (
         nodes.select("id", "set_key", "least").join(groups.select("id", "group"), "id", "left")
         .select("set_key", "least", F.coalesce("group", "id").alias("group"))
@@ -348,7 +353,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     The one with the smallest id stays; of rows that repeat its id and text, one stays.
     """
     doc_id, key = F.col("doc_id").cast("bigint"), F.unhex(F.md5("text"))
-    groups = cut_lineage(near_duplicate_groups(docs).select("doc_id", "text_key", "kept"))
+    groups = near_duplicate_groups(docs)
     left = without(docs, groups.where("not kept").select("doc_id", "text_key").distinct(), [doc_id, key])
     repeated = groups.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
     if repeated.isEmpty():

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 from loginwatch.llm import mixing, near_duplicates, sharding
+from loginwatch.session import new_work_dir
 
 
 def plain_groups(docs):
@@ -58,6 +61,15 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert Counter(map(tuple, got.collect())) == Counter(plain_groups(docs))
 
 
+def test_tables_of_the_rounds_are_removed(spark):
+    folder = os.path.dirname(urlparse(new_work_dir(spark, "scratch")).path)
+    before = set(glob.glob(f"{folder}/*"))
+    text = " ".join(f"w{i}" for i in range(60))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, text), (2, text + " end")], "doc_id bigint, text string"))
+    assert set(glob.glob(f"{folder}/*")) == before
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1}
+
+
 def test_any_two_groups_of_a_bucket_share_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET", 4)
     members = [(1, i, 0 if i < 20 else i) for i in range(31)] + [(2, i, i) for i in range(3)] + [(3, i, 7) for i in range(9)]
