@@ -5,7 +5,7 @@ A conversation is rendered as one text. Each turn is
     <|turn|>role<|text|>what was said<|end|>
 
 and the whole is encoded once, with offsets. Tokens and turns are both sorted by position,
-so a binary search finds the turn of each token; tokens inside an assistant's text carry the
+so binary searches find the tokens of each turn; tokens inside an assistant's text carry the
 loss. The three markers are tokens of their own, so no token reaches over the edge of a turn.
 
 Texts may contain anything, markers too. A backslash is put between ``<`` and ``|`` wherever
@@ -18,7 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +43,9 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+@cache
 def chat_tokenizer(path: str) -> Tokenizer:
-    """A byte-level tokenizer with the markers added as single tokens."""
+    """A byte-level tokenizer with the markers added as single tokens; read once in each worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the unit of parallel work
     tokenizer = Tokenizer.from_file(path)
     tokenizer.add_special_tokens([AddedToken(m, special=True, normalized=False) for m in MARKERS])
@@ -51,7 +54,7 @@ def chat_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
+def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """The text of a conversation, and where each assistant text starts and ends in it."""
     parts, spans, at = [], [], 0
     for role, text in turns:
@@ -60,16 +63,16 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
             spans.append((at + len(head), at + len(head) + len(body)))
         parts += [head, body, END]
         at += len(head) + len(body) + len(END)
-    return "".join(parts), *np.array(spans, np.int64).reshape(-1, 2).T
+    return "".join(parts), spans
 
 
-def loss_mask(offsets: list[tuple[int, int]], start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """True for tokens inside one of the sorted spans."""
-    if not len(start) or not offsets:
-        return np.zeros(len(offsets), bool)
-    token = np.array(offsets, np.int64)[:, 0]
-    turn = np.searchsorted(start, token, side="right") - 1
-    return (turn >= 0) & (token < end[turn])
+def loss_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
+    """True for tokens that start inside one of the spans; ``offsets`` are sorted."""
+    loss = np.zeros(len(offsets), bool)
+    for start, end in spans:
+        # A one-tuple sorts before all tokens that start there.
+        loss[bisect_left(offsets, (start,)) : bisect_left(offsets, (end,))] = True
+    return loss
 
 
 def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -101,7 +104,7 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataF
                         part.column("conv_id"),
                         pa.array([r[0] for r in rendered], pa.string()),
                         pa.array([e.ids for e in encoded], pa.list_(pa.int32())),
-                        pa.array([loss_mask(e.offsets, *r[1:]) for e, r in zip(encoded, rendered, strict=True)], pa.list_(pa.bool_())),
+                        pa.array([loss_mask(e.offsets, r[1]) for e, r in zip(encoded, rendered, strict=True)], pa.list_(pa.bool_())),
                     ],
                     ["conv_id", "formatted", "ids", "loss"],
                 )
