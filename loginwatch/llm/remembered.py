@@ -28,10 +28,12 @@ class Remembered(Generic[K, V]):
         if None in found:
             if len(self.newer) >= self.most:
                 self.newer, self.older = {}, self.newer
-            missing = {key for key in keys if key not in self.newer}
-            known = {key: self.older[key] for key in missing.intersection(self.older)}
-            new = list(missing.difference(known))
-            self.newer |= known
-            self.newer.update(zip(new, self.learn(new), strict=True))
-            found = list(map(self.newer.__getitem__, keys))
+            at = [i for i, result in enumerate(found) if result is None]
+            missing = [keys[i] for i in at]
+            results = dict(zip(missing, map(self.older.get, missing), strict=True))
+            new = [key for key, result in results.items() if result is None]
+            results.update(zip(new, self.learn(new), strict=True))
+            self.newer |= results
+            for i, key in zip(at, missing, strict=True):
+                found[i] = results[key]
         return found
