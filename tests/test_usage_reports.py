@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loginwatch import schemas
 from loginwatch.functions.calendar import date_of_jalali, jalali_date_py
@@ -91,6 +92,12 @@ def test_a_client_that_all_use_brings_no_accounts_together(spark):
     assert shared_clients.possible_pairs(sets, 0.5).count() == 0
 
 
+def test_an_account_that_logs_in_from_everywhere_makes_no_long_row(spark):
+    logins = spark.range(5000).selectExpr("'SA' AS login", "concat('WS', id) AS client")
+    sets = shared_clients.client_sets(logins)
+    assert sets.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 200
+
+
 # --- client summaries ---------------------------------------------------------------------------
 
 
