@@ -15,7 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from loginwatch import schemas
 from loginwatch.functions.calendar import epoch_micros, from_instant, ntz, to_instant
@@ -37,6 +37,7 @@ SUMMARIES = StructType(
     + [StructField("attempts", LongType(), True), StructField("window_date", DateType(), True), StructField("batch", LongType(), True)]
 )
 WINDOW_ALERT_COLUMNS = ["window_end"] + schemas.ALERT_COLUMNS
+FED = StructType(ARRIVALS.fields + [StructField("closed_by", TimestampType(), True)])
 # Each fed batch is one file, so that the stream never sees a part of it.
 BATCH_ROWS = 100_000
 
@@ -45,12 +46,20 @@ def read_window_alerts(spark: SparkSession, path: str) -> DataFrame:
     return read_table_or_empty(spark, path, WINDOW_ALERTS).select(*WINDOW_ALERT_COLUMNS)
 
 
-def closed_window_summaries(kept_stream: DataFrame, delay: str = "1 minute", length: int = 5, slide: int = 4) -> DataFrame:
-    """Streaming login summaries per run window, emitted once the window has closed."""
+def closed_window_summaries(
+    kept_stream: DataFrame, delay: str = "1 minute", length: int = 5, slide: int = 4, closed_by: str | None = None
+) -> DataFrame:
+    """Streaming login summaries per run window, emitted once the window has closed.
+
+    ``closed_by`` names a column with the time up to which windows had closed when the login
+    arrived. Those windows don't count it, even if the stream gets it together with earlier ones.
+    """
     offset = (-length) % slide
     timed = kept_stream.withColumn("event_time", to_instant("login_time")).withWatermark("event_time", delay)
-    window = F.window("event_time", f"{length} minutes", f"{slide} minutes", f"{offset} minutes")
-    return timed.groupBy(window.alias("w"), "instance", "login", "client").agg(
+    timed = timed.withColumn("w", F.window("event_time", f"{length} minutes", f"{slide} minutes", f"{offset} minutes"))
+    if closed_by:
+        timed = timed.where(F.col(closed_by).isNull() | (F.col("w.end") > F.col(closed_by)))
+    return timed.groupBy("w", "instance", "login", "client").agg(
         F.min("login_time").alias("start_ts"), F.max("login_time").alias("finish_ts"), F.count(F.lit(1)).alias("attempts")
     )
 
@@ -106,50 +115,48 @@ def stream_unexpected_admin_logins(
     return writer.start()
 
 
-def feeding_batches(runs: Iterable[tuple[int, int, int, int]], most: int = BATCH_ROWS, slide: int = 4) -> list[tuple[int, int]]:
-    """The batch in which the arrivals of each run are fed to the stream.
+def feeding_batches(runs: Iterable[tuple[int, int, int]], most: int = BATCH_ROWS) -> list[tuple[int, int, int | None]]:
+    """The batch in which the arrivals of each run are fed, and the time up to which windows had closed before it.
 
-    ``runs`` holds, for each run with arrivals, its end, the oldest and newest login time (all in
-    microseconds) and the number of logins. Runs share a batch, up to ``most`` logins, while no
-    window of their logins can have closed: the stream then drops the same logins as if it got
-    every run by itself.
+    ``runs`` holds, for each run with arrivals, its end, the newest login time (both in
+    microseconds) and the number of logins. Runs share a batch up to ``most`` logins.
     """
-    step = slide * MICROS_PER_MINUTE
-    out: list[tuple[int, int]] = []
-    batch = held = newest = 0
-    for run, oldest, latest, n in sorted(runs):
-        closes = (oldest // step + 1) * step
-        if out and (closes <= newest - MICROS_PER_MINUTE or held + n > most):
+    out: list[tuple[int, int, int | None]] = []
+    batch = held = 0
+    newest = None
+    for run, latest, n in sorted(runs):
+        if out and held + n > most:
             batch, held = batch + 1, 0
-        newest, held = max(latest, newest) if out else latest, held + n
-        out.append((run, batch))
+        out.append((run, batch, None if newest is None else newest - MICROS_PER_MINUTE))
+        newest, held = latest if newest is None else max(latest, newest), held + n
     return out
 
 
 def replay_arrivals(arrived: DataFrame, folder: str, most: int = BATCH_ROWS) -> DataFrame:
     """What the stream's closed windows count when it runs at every scheduled run end.
 
-    ``arrived`` holds kept logins with ``ingested_at``. One stream stays open; it gets the next
-    arrivals once it has closed all windows that the earlier ones allow. The driver sees one
-    short row for each run.
+    ``arrived`` holds kept logins with ``ingested_at``. One stream stays open and gets the arrivals
+    in order, many runs at a time. Each login carries the time up to which windows had closed
+    before its own run, so the stream drops the same logins as if it got every run by itself. The
+    driver sees one short row for each run.
     """
     spark = arrived.sparkSession
     timed = cut_lineage(arrived.where("login_time IS NOT NULL AND ingested_at IS NOT NULL").withColumn("run", run_ends_after("ingested_at").cast("bigint")))
-    at = epoch_micros("login_time").cast("bigint")
-    runs = [tuple(r) for r in timed.groupBy("run").agg(F.min(at), F.max(at), F.count(F.lit(1))).collect()]
+    runs = [tuple(r) for r in timed.groupBy("run").agg(F.max(epoch_micros("login_time").cast("bigint")), F.count(F.lit(1))).collect()]
     batches = feeding_batches(runs, most)
     if not batches:
         return spark.createDataFrame([], SUMMARIES)
-    numbered = timed.join(spark.createDataFrame(batches, "run bigint, batch int"), "run").select(*ARRIVALS.fieldNames(), "batch")
+    known = spark.createDataFrame(batches, "run bigint, batch int, closed bigint").withColumn("closed_by", F.timestamp_micros("closed"))
+    numbered = timed.join(F.broadcast(known), "run").select(*FED.fieldNames(), "batch")
     numbered.repartition("batch").write.partitionBy("batch").parquet(f"{folder}/waiting")
     # The feed's folder must exist before the stream starts.
-    spark.createDataFrame([], ARRIVALS).write.parquet(f"{folder}/fed/batch=none")
-    closed = closed_window_summaries(spark.readStream.schema(ARRIVALS).parquet(f"{folder}/fed/*"))
+    spark.createDataFrame([], FED).write.parquet(f"{folder}/fed/batch=none")
+    closed = closed_window_summaries(spark.readStream.schema(FED).parquet(f"{folder}/fed/*"), closed_by="closed_by")
     counted = closed.select(from_instant(F.col("w.end")).alias("window_end"), "instance", "login", "client", "attempts")
     query = counted.writeStream.option("checkpointLocation", f"{folder}/checkpoint").start(f"{folder}/summaries", format="parquet", outputMode="append")
     try:
         for batch in range(batches[-1][1] + 1):
-            rows = spark.read.schema(ARRIVALS).parquet(f"{folder}/waiting/batch={batch}")
+            rows = spark.read.schema(FED).parquet(f"{folder}/waiting/batch={batch}")
             rows.coalesce(1).write.parquet(f"{folder}/fed/batch={batch}")
             query.processAllAvailable()
     finally:

@@ -6,6 +6,7 @@ All records are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -115,3 +116,19 @@ def test_login_late_by_minutes_is_dropped_as_in_runs_of_their_own(spark, workdir
     )
     assert joined == single
     assert {((login - nine).seconds // 60, all_of, lost) for login, _, all_of, lost in joined} == {(0, 2, 1), (40, 1, 1)}
+
+
+def test_runs_that_bring_late_logins_are_fed_together(spark, workdir):
+    """Each run brings one punctual login and one that is half an hour late."""
+    nine = dt.datetime(2026, 3, 10, 9, 2)
+    rows = [
+        ("M1", "Application", 2 * i + late, nine + dt.timedelta(minutes=4 * i - 32 * late), "A", "DB1", f"WS{late}", nine + dt.timedelta(minutes=4 * i))
+        for i in range(40) for late in (0, 1)
+    ]
+    names = "machine_name string, log_name string, record_id bigint, login_time timestamp_ntz, login string, instance string, client string, ingested_at timestamp_ntz"
+    arrived = spark.createDataFrame(rows, names).withColumn("login_date", F.to_date("login_time"))
+    got = alert_stream.dropped_late_logins(arrived, alert_stream.replay_arrivals(arrived, workdir + "/replay")).collect()
+    # Nothing had closed before the first run.
+    assert {r.last_login for r in got} == {nine + dt.timedelta(minutes=4 * i - 32) for i in range(1, 40)}
+    assert {(r.client, r.arrived, r.dropped) for r in got} == {("WS1", 1, 1)}
+    assert sorted(os.listdir(f"{workdir}/replay/fed")) == ["batch=0", "batch=none"]
