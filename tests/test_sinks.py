@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from loginwatch import schemas
 from loginwatch.plans import ingest
@@ -107,6 +108,18 @@ def test_ingest_is_idempotent_and_merges_late_copies(spark, workdir):
     assert sorted(r.record_id for r in q.collect()) == [2, 3]
 
 
+def test_landing_keeps_no_copy_of_the_records_elsewhere(spark, workdir):
+    """Random messages, so that no format makes them small."""
+    rows = spark.range(2000).selectExpr("id AS record_id", "repeat('x', 10) AS log", "DATE'2026-03-10' AS event_date", "randstr(1000, 1) || id AS message")
+    rows.write.parquet(f"{workdir}/export")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    held = lambda: sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+    before = held()
+    sinks.append_new_rows(spark.read.parquet(f"{workdir}/export"), f"{workdir}/table", rows.schema, "event_date", ["record_id"], "b1")
+    assert held() - before < 100_000
+    assert spark.read.parquet(f"{workdir}/table").count() == 2000
+
+
 def test_detection_run_retry_changes_nothing(spark, workdir):
     from loginwatch.plans import catalog, detection
     from loginwatch.plans.tables import FleetTables
