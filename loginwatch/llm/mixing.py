@@ -108,16 +108,37 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_order(passes: DataFrame) -> DataFrame:
+    """``passes``, sorted by the training time ``at``. The hash parts documents that are due at the same time."""
+    keys = ["at", F.xxhash64("doc_id"), "doc_id"]
+    return passes.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def training_order(docs: DataFrame) -> DataFrame:
     """The rows to train on, repeats included, with the columns of ``docs``, sorted by the
     training time at which they are due."""
-    placed = mixing_plan(docs).select("doc", F.explode("due").alias("at"), "doc_id")
-    # The hash parts documents that are due at the same time.
-    keys = ["at", F.xxhash64("doc_id")]
-    return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc.*")
+    return in_order(mixing_plan(docs).select("doc", F.explode("due").alias("at"), "doc_id")).select("doc.*")
+
+
+def with_places(passes: DataFrame) -> DataFrame:
+    """Numbers ``passes`` from 0 in training order (``place``)."""
+    # An id holds the number of its partition above 33 bits for the row.
+    ordered = cut_lineage(in_order(passes)).withColumn("id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("part", F.shiftright("id", 33))
+    parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    starts = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("first"))
+    place = F.col("first") + F.col("id") - F.shiftleft("part", 33)
+    return ordered.join(F.broadcast(starts), "part").withColumn("place", place).drop("id", "part", "first")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """What the mix takes of each row of the ``documents`` table, and when in training."""
+    """What the mix takes of each row of the ``documents`` table, when in training it is due, and
+    its ``places`` among all that is trained on, in training order."""
     plan = mixing_plan(spark.read.parquet(f"{tables}/documents.parquet"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "due")
+    plan = cut_lineage(plan.select("doc_id", "size", "source_size", "target", "due")).withColumn("row", F.monotonically_increasing_id())
+    placed = with_places(plan.select("row", "doc_id", "size", F.explode("due").alias("at")))
+    mixed = placed.groupBy("row").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("place")).alias("places"))
+    return plan.join(mixed, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "due",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"),
+    )

@@ -144,6 +144,17 @@ def test_document_mix_tells_when_documents_are_due(spark, workdir):
     assert len(got) == 60 and all(r.taken == r.size * len(r.due) for r in got) and any(r.due for r in got)
 
 
+def test_document_mix_places_each_pass_in_training_order(spark, workdir):
+    rows = [(i, "ab"[i % 2], "x " * (i % 5)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    got = mixing.document_mix(spark, workdir).collect()
+    placed = sorted((place, at, r.doc_id) for r in got for place, at in zip(r.places, r.due, strict=True))
+    assert [place for place, _, _ in placed] == list(range(len(placed)))
+    assert [at for _, at, _ in placed] == sorted(at for _, at, _ in placed)
+    assert [doc for _, _, doc in placed] == [r.doc_id for r in mixing.training_order(docs).collect()]
+
+
 def test_shards_are_even_and_numbered(spark, workdir):
     rng = random.Random(6)
     rows = [(i if i % 3 else None, "é" * rng.randrange(50), "x") for i in range(3000)] + [(1, None, "x")] * 3
